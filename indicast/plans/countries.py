@@ -41,3 +41,14 @@ def centroids(shapes: DataFrame) -> DataFrame:
     return shapes.select(
         "iso_a3", "name", c["long"].alias("country_long"), c["lat"].alias("country_lat")
     )
+
+
+# The attribute measures stated in SQL (DuckDB dialect); the tests compare
+# :func:`numeric_attributes` with it.  Trimmed characters: Unicode white space.
+_WS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
+NUMERIC_ATTRIBUTES_SQL = f"""
+SELECT trim(country, {_WS}) AS country, trim(region, {_WS}) AS region, population,
+       area_sq_mi AS area_in_sqr_mi, gdp_per_capita AS gpd_per_capita,
+       {", ".join(f"try_cast(replace({src}, ',', '.') AS DOUBLE) AS {PROFILE_RENAMES[src]}" for src in PROFILE_TEXT_MEASURES)}
+FROM country_profiles
+"""

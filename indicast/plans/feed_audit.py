@@ -195,3 +195,123 @@ def primary_key_violations(rates: DataFrame, keys=("country", "date", "indicator
         .withColumn("has_null", has_null)
         .where((F.col("rows") > 1) | F.col("has_null"))
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over tables registered under
+# their own names; the tests compare the Spark plans above with them.
+
+VALID_WEEK_SQL = "coalesce(regexp_full_match(year_week, '[0-9]{4}-[0-9]{2}'), false)"
+WEEK_DATE_SQL = (
+    "CAST(make_date(CAST(substr(year_week, 1, 4) AS INTEGER), 1, 1)"
+    " + 7 * CAST(substr(year_week, 6, 2) AS INTEGER) AS DATE)"
+)
+
+LATEST_BY_KEY_SQL = f"""
+SELECT delivery_id, country, country_code, continent, population, indicator, year_week, source, note,
+       weekly_count, cumulative_count, rate_14_day, {WEEK_DATE_SQL} AS date
+FROM (
+  SELECT r.*, d.delivered_at,
+         row_number() OVER (PARTITION BY r.country_code, r.year_week, r.indicator
+                            ORDER BY d.delivered_at DESC, d.delivery_id DESC, r.record_pos ASC) AS rn
+  FROM rate_records r JOIN feed_deliveries d ON r.delivery_id = d.delivery_id
+  WHERE {VALID_WEEK_SQL}
+) t
+WHERE rn = 1
+"""
+
+REVISIONS_SQL = f"""
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT r.*, d.delivered_at,
+           row_number() OVER (PARTITION BY r.delivery_id, r.country_code, r.year_week, r.indicator
+                              ORDER BY r.record_pos) AS rn
+    FROM rate_records r JOIN feed_deliveries d ON r.delivery_id = d.delivery_id
+    WHERE {VALID_WEEK_SQL}
+  ) WHERE rn = 1
+), seq AS (
+  SELECT country_code, year_week, indicator, delivery_id, weekly_count,
+         lag(delivery_id) OVER w AS previous_delivery_id,
+         lag(weekly_count) OVER w AS previous_weekly_count,
+         row_number() OVER w AS k
+  FROM firsts
+  WINDOW w AS (PARTITION BY country_code, year_week, indicator ORDER BY delivered_at, delivery_id)
+)
+SELECT country_code, year_week, indicator, delivery_id, previous_delivery_id, previous_weekly_count, weekly_count
+FROM seq
+WHERE k > 1 AND previous_weekly_count IS DISTINCT FROM weekly_count
+"""
+
+CUMULATIVE_MISMATCH_SQL = f"""
+WITH l AS ({LATEST_BY_KEY_SQL}),
+s AS (
+  SELECT country_code, indicator, date, weekly_count, cumulative_count,
+         lag(cumulative_count) OVER w AS previous_cumulative,
+         row_number() OVER w AS k
+  FROM l WINDOW w AS (PARTITION BY country_code, indicator ORDER BY date)
+)
+SELECT country_code, indicator, date, previous_cumulative, weekly_count, cumulative_count,
+       cumulative_count - previous_cumulative - weekly_count AS difference
+FROM s
+WHERE k > 1 AND previous_cumulative IS NOT NULL AND weekly_count IS NOT NULL AND cumulative_count IS NOT NULL
+  AND cumulative_count <> previous_cumulative + weekly_count
+"""
+
+RATE_14_DAY_CHECK_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_BY_KEY_SQL}) x WHERE indicator IN ('cases', 'deaths')),
+s AS (
+  SELECT *, lag(date) OVER w AS pdate, lag(weekly_count) OVER w AS pcount
+  FROM l WINDOW w AS (PARTITION BY country_code, indicator ORDER BY date)
+),
+c AS (
+  SELECT country_code, indicator, date, rate_14_day,
+         CASE WHEN pdate IS NOT NULL AND date - pdate <= 7 AND population <> 0
+              THEN (weekly_count + pcount) / population
+                   * CASE WHEN indicator = 'cases' THEN 100000.0 ELSE 1000000.0 END END AS recomputed
+  FROM s
+)
+SELECT country_code, indicator, date, rate_14_day, recomputed,
+       abs(recomputed - rate_14_day) <= abs(rate_14_day) * 0.01 + 0.001 AS agrees
+FROM c
+"""
+
+VALIDATE_DELIVERIES_SQL = f"""
+WITH per AS (
+  SELECT delivery_id, count(*) AS records,
+         sum(CASE WHEN {VALID_WEEK_SQL} THEN 0 ELSE 1 END) AS malformed_weeks
+  FROM rate_records GROUP BY delivery_id
+), copies AS (
+  SELECT delivery_id, sum(n - 1) AS repeated_records FROM (
+    SELECT delivery_id, count(*) AS n FROM rate_records
+    GROUP BY delivery_id, country, country_code, continent, population, indicator, year_week, source, note,
+             weekly_count, cumulative_count, rate_14_day
+  ) GROUP BY delivery_id
+)
+SELECT d.delivery_id, d.file_name, CAST(coalesce(p.records, 0) AS BIGINT) AS records, d.declared_records,
+       coalesce(p.records, 0) = d.declared_records AS complete,
+       CAST(coalesce(p.malformed_weeks, 0) AS BIGINT) AS malformed_weeks,
+       CAST(coalesce(c.repeated_records, 0) AS BIGINT) AS repeated_records,
+       EXISTS (SELECT 1 FROM feed_deliveries e WHERE e.file_name = d.file_name
+               AND (e.delivered_at < d.delivered_at
+                    OR (e.delivered_at = d.delivered_at AND e.delivery_id < d.delivery_id))) AS resent
+FROM feed_deliveries d
+LEFT JOIN per p ON p.delivery_id = d.delivery_id
+LEFT JOIN copies c ON c.delivery_id = d.delivery_id
+"""
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT delivery_id, record_pos, 'bad_year_week' AS reason FROM rate_records WHERE NOT {VALID_WEEK_SQL}
+UNION ALL
+SELECT delivery_id, record_pos, 'bad_indicator' FROM rate_records
+  WHERE indicator IS NULL OR indicator NOT IN ('cases', 'deaths')
+UNION ALL
+SELECT delivery_id, record_pos, 'bad_code' FROM rate_records
+  WHERE (country_code IS NULL AND country IS DISTINCT FROM '{ROLLUP_COUNTRY}')
+     OR (country_code IS NOT NULL AND NOT regexp_full_match(country_code, '[A-Z]{{3}}'))
+UNION ALL
+SELECT delivery_id, record_pos, 'fractional_count' FROM rate_records
+  WHERE weekly_count <> floor(weekly_count) OR cumulative_count <> floor(cumulative_count)
+UNION ALL
+SELECT delivery_id, record_pos, 'negative_count' FROM rate_records
+  WHERE weekly_count < 0 OR cumulative_count < 0
+"""

@@ -277,3 +277,86 @@ def change_counts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
             _zero_if_null("unchanged").alias("unchanged"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the tables registered
+# under their own names.  ``{deliveries}`` filters the delivery list (for
+# as-of rebuilds) and ``{dedup}`` lists the first-record keys.
+
+_VALID_WEEK = "coalesce(regexp_full_match(r.year_week, '[0-9]{{4}}-[0-9]{{2}}'), false)"
+_WEEK_DATE = (
+    "CAST(make_date(CAST(substr(r.year_week, 1, 4) AS INTEGER), 1, 1)"
+    " + 7 * CAST(substr(r.year_week, 6, 2) AS INTEGER) AS DATE)"
+)
+_COUNT = "CAST(trunc(CASE WHEN isnan(coalesce({c}, 0)) THEN 0 ELSE coalesce({c}, 0) END) AS BIGINT)"
+
+_REPLAY_TEMPLATE = f"""
+WITH d AS (SELECT delivery_id, kind, delivered_at FROM feed_deliveries WHERE {{deliveries}}),
+lf AS (SELECT delivered_at AS t, delivery_id AS i FROM d WHERE kind = 'full'
+       ORDER BY delivered_at DESC, delivery_id DESC LIMIT 1),
+eff AS (SELECT d.* FROM d WHERE NOT EXISTS (SELECT 1 FROM lf)
+        OR d.delivered_at > (SELECT t FROM lf)
+        OR (d.delivered_at = (SELECT t FROM lf) AND d.delivery_id >= (SELECT i FROM lf))),
+c AS (
+  SELECT r.delivery_id, r.record_pos, e.delivered_at,
+    CASE WHEN e.kind = 'full' THEN r.country ELSE coalesce(r.country, '') END AS country,
+    CASE WHEN e.kind = 'full' THEN {{full_code}} ELSE coalesce(r.country_code, '') END AS country_code,
+    CASE WHEN e.kind = 'full' THEN r.continent ELSE coalesce(r.continent, '') END AS continent,
+    CASE WHEN e.kind = 'full' THEN r.population ELSE coalesce(r.population, 0) END AS population,
+    CASE WHEN e.kind = 'full' THEN r.indicator ELSE coalesce(r.indicator, '') END AS indicator,
+    r.year_week,
+    CASE WHEN e.kind = 'full' THEN r.source ELSE coalesce(r.source, '') END AS source,
+    r.note,
+    {_COUNT.format(c="r.weekly_count")} AS weekly_count,
+    {_COUNT.format(c="r.cumulative_count")} AS cumulative_count,
+    CASE WHEN e.kind = 'full' THEN r.rate_14_day ELSE coalesce(r.rate_14_day, 0.0) END AS rate_14_day,
+    {_WEEK_DATE} AS date
+  FROM rate_records r JOIN eff e ON r.delivery_id = e.delivery_id
+  WHERE {_VALID_WEEK}
+),
+firsts AS (
+  SELECT * FROM (SELECT c.*, row_number() OVER (PARTITION BY delivery_id, {{dedup}} ORDER BY record_pos) AS rn
+                 FROM c) WHERE rn = 1
+),
+latest AS (
+  SELECT * FROM (SELECT f.*, row_number() OVER (PARTITION BY country_code, date, indicator
+                                                ORDER BY delivered_at DESC, delivery_id DESC) AS rk
+                 FROM firsts f) WHERE rk = 1
+)
+SELECT country, country_code, continent, population, indicator, year_week, source, note,
+       weekly_count, cumulative_count, rate_14_day, date, delivered_at AS updated_at
+FROM latest
+"""
+
+
+def replay_sql(as_of: str | None = None, dedup_keys: Sequence[str] = DEFAULT_DEDUP_KEYS,
+               normalize_full_keys: bool = False) -> str:
+    """SQL statement of :func:`replay` for the given options."""
+    deliveries = "TRUE" if as_of is None else f"delivered_at <= TIMESTAMP '{as_of}'"
+    full_code = "coalesce(r.country_code, '')" if normalize_full_keys else "r.country_code"
+    return _REPLAY_TEMPLATE.format(deliveries=deliveries, dedup=", ".join(dedup_keys), full_code=full_code)
+
+
+REPLAY_SQL = replay_sql()
+REPLAY_AS_OF_2022_SQL = replay_sql(as_of="2022-01-01 00:00:00")
+REPLAY_BY_INDICATOR_SQL = replay_sql(dedup_keys=("country_code", "date", "indicator"))
+REPLAY_NORMALIZED_KEYS_SQL = replay_sql(normalize_full_keys=True)
+
+FULL_LOAD_SQL = f"""
+WITH e AS (SELECT delivery_id, 'full' AS kind, delivered_at FROM feed_deliveries WHERE kind = 'full'
+           ORDER BY delivered_at, delivery_id LIMIT 1),
+c AS (
+  SELECT r.record_pos, e.delivered_at, r.country, r.country_code, r.continent, r.population, r.indicator,
+         r.year_week, r.source, r.note,
+         {_COUNT.format(c="r.weekly_count")} AS weekly_count,
+         {_COUNT.format(c="r.cumulative_count")} AS cumulative_count,
+         r.rate_14_day, {_WEEK_DATE} AS date
+  FROM rate_records r JOIN e ON r.delivery_id = e.delivery_id
+  WHERE {_VALID_WEEK}
+)
+SELECT country, country_code, continent, population, indicator, year_week, source, note,
+       weekly_count, cumulative_count, rate_14_day, date, delivered_at AS updated_at
+FROM (SELECT c.*, row_number() OVER (PARTITION BY country_code, date ORDER BY record_pos) AS rn FROM c)
+WHERE rn = 1
+""".replace("{{", "{").replace("}}", "}")

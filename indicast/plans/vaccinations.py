@@ -203,3 +203,99 @@ def coverage_latest(rows: DataFrame, code_map: DataFrame, rates: DataFrame) -> D
         population.alias("population"),
         F.when(population.isNotNull() & (population != 0), fully * 100.0 / population).alias("coverage"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the tables registered
+# under their own names; the tests compare the plans above with them.
+
+VALID_DATE_SQL = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+    " THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END"
+)
+PREFIX_SQL = "split_part(location_key, '_', 1)"
+_SUMS_SQL = ",\n  ".join(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}" for m in VACCINATION_MEASURES)
+_MEASURES_SQL = ", ".join(VACCINATION_MEASURES)
+
+PREPARE_SQL = f"""
+WITH v AS (
+  SELECT {VALID_DATE_SQL} AS vdate, CASE WHEN location_key IS NULL THEN NULL ELSE {PREFIX_SQL} END AS prefix,
+         {_MEASURES_SQL}
+  FROM vaccination_rows
+), g AS (
+  SELECT vdate AS date, prefix,
+  {_SUMS_SQL}
+  FROM v WHERE vdate IS NOT NULL GROUP BY vdate, prefix
+)
+SELECT g.date, trim(coalesce(c.iso3, 'not found')) AS country_code, {", ".join("g." + m for m in VACCINATION_MEASURES)}
+FROM g LEFT JOIN code_map c ON c.iso2 = g.prefix
+"""
+
+NATIONAL_SQL = f"""
+WITH g AS (
+  SELECT {VALID_DATE_SQL} AS date, location_key AS prefix,
+  {_SUMS_SQL}
+  FROM vaccination_rows
+  WHERE location_key IS NOT NULL AND position('_' IN location_key) = 0 AND ({VALID_DATE_SQL}) IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT g.date, trim(coalesce(c.iso3, 'not found')) AS country_code, {", ".join("g." + m for m in VACCINATION_MEASURES)}
+FROM g LEFT JOIN code_map c ON c.iso2 = g.prefix
+"""
+
+LEVEL_OVERCOUNT_SQL = f"""
+WITH v AS (
+  SELECT {VALID_DATE_SQL} AS date, {PREFIX_SQL} AS prefix,
+         CASE WHEN location_key IS NULL THEN NULL
+              ELSE least(length(location_key) - length(replace(location_key, '_', '')), 2) END AS level,
+         new_persons_vaccinated
+  FROM vaccination_rows
+)
+SELECT date, prefix, CAST(count(DISTINCT level) AS BIGINT) AS levels,
+       CAST(sum(CASE WHEN level = 0 THEN new_persons_vaccinated END) AS BIGINT) AS national,
+       CAST(coalesce(sum(new_persons_vaccinated), 0) AS BIGINT) AS all_levels
+FROM v WHERE date IS NOT NULL
+GROUP BY date, prefix
+HAVING count(DISTINCT level) >= 2
+"""
+
+UNMAPPED_SQL = f"""
+SELECT {PREFIX_SQL} AS prefix, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT location_key) AS BIGINT) AS locations
+FROM vaccination_rows
+WHERE NOT EXISTS (SELECT 1 FROM code_map c WHERE c.iso2 = {PREFIX_SQL})
+GROUP BY 1
+"""
+
+QUALITY_SQL = f"""
+WITH v AS (
+  SELECT *, {VALID_DATE_SQL} AS vdate, {PREFIX_SQL} AS prefix FROM vaccination_rows
+), dr AS (
+  SELECT prefix, vdate, location_key, count(*) AS n,
+         max(CASE WHEN new_persons_vaccinated < 0 OR new_persons_fully_vaccinated < 0
+                    OR new_vaccine_doses_administered < 0 THEN 1 ELSE 0 END) AS neg,
+         any_value(cumulative_persons_vaccinated) AS cpv
+  FROM v
+  GROUP BY prefix, vdate, date, location_key, {_MEASURES_SQL}
+), pairs AS (
+  SELECT prefix, location_key, vdate, count(*) AS distinct_rows, min(cpv) AS lo, max(cpv) AS hi
+  FROM dr WHERE vdate IS NOT NULL GROUP BY prefix, location_key, vdate
+), runs AS (
+  SELECT *, max(hi) OVER (PARTITION BY location_key ORDER BY vdate
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_hi
+  FROM pairs
+)
+SELECT p.prefix, p.rows, p.bad_dates, p.exact_repeats,
+       CAST(coalesce(q.conflicting_keys, 0) AS BIGINT) AS conflicting_keys, p.negative_new,
+       CAST(coalesce(q.cumulative_drops, 0) AS BIGINT) AS cumulative_drops
+FROM (
+  SELECT prefix, CAST(sum(n) AS BIGINT) AS rows,
+         CAST(sum(CASE WHEN vdate IS NULL THEN n ELSE 0 END) AS BIGINT) AS bad_dates,
+         CAST(sum(n - 1) AS BIGINT) AS exact_repeats, CAST(sum(n * neg) AS BIGINT) AS negative_new
+  FROM dr GROUP BY prefix
+) p
+LEFT JOIN (
+  SELECT prefix, sum(CASE WHEN distinct_rows >= 2 THEN 1 ELSE 0 END) AS conflicting_keys,
+         sum(CASE WHEN lo < earlier_hi THEN 1 ELSE 0 END) AS cumulative_drops
+  FROM runs GROUP BY prefix
+) q ON p.prefix IS NOT DISTINCT FROM q.prefix
+"""
