@@ -10,6 +10,17 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def parse_iso_date(col: Column | str) -> Column:
     """A ``yyyy-MM-dd`` calendar date, or NULL when NULL, empty or invalid
-    (``2021/03/15`` and ``2022-02-30`` both give NULL)."""
+    (``2021/03/15`` and ``2022-02-30`` both give NULL).
+
+    Validated arithmetically (month 1-12, day within the month) and built
+    with ``make_date``, which stays inside generated code; no parser and no
+    exception handling per row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    shaped = F.coalesce(c.rlike(ISO_DATE_PATTERN), F.lit(False))
+    y = F.substring(c, 1, 4).try_cast("int")
+    m = F.substring(c, 6, 2).try_cast("int")
+    d = F.substring(c, 9, 2).try_cast("int")
+    first = F.when(shaped & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    valid = first.isNotNull() & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.date_add(first, d - 1))

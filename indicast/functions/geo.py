@@ -39,7 +39,7 @@ def _ring_stats(ring: Column) -> Column:
     zero = F.struct(
         F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")
     )
-    sums = F.aggregate(
+    return F.aggregate(
         edges,
         zero,
         lambda acc, e: F.struct(
@@ -47,44 +47,50 @@ def _ring_stats(ring: Column) -> Column:
             (acc["mx"] + e["sx"] * e["c"]).alias("mx"),
             (acc["my"] + e["sy"] * e["c"]).alias("my"),
         ),
+        lambda t: F.struct(
+            (t["a"] / 2.0).alias("a"), (t["mx"] / 6.0).alias("mx"), (t["my"] / 6.0).alias("my")
+        ),
     )
-    return F.struct(
-        (sums["a"] / 2.0).alias("a"),
-        (sums["mx"] / 6.0).alias("mx"),
-        (sums["my"] / 6.0).alias("my"),
-    )
 
 
-def _oriented(ring: Column, is_outer: Column) -> Column:
-    """Ring stats flipped so outer rings are positive and holes negative."""
-    s = _ring_stats(ring)
-    sign = F.when(s["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+def _oriented(stats: Column, is_outer: Column) -> Column:
+    """Ring stats flipped so outer rings are positive and holes negative.
+
+    ``stats`` must be a lambda variable (bound once), so referring to its
+    fields several times does not repeat the ring computation.
+    """
+    sign = F.when(stats["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     sign = F.when(is_outer, sign).otherwise(-sign)
     return F.struct(
-        (s["a"] * sign).alias("a"), (s["mx"] * sign).alias("mx"), (s["my"] * sign).alias("my")
+        (stats["a"] * sign).alias("a"), (stats["mx"] * sign).alias("mx"), (stats["my"] * sign).alias("my")
     )
 
 
 def multipolygon_centroid(geometry: Column | str) -> Column:
     """struct(long, lat): the area-weighted centroid, NULL fields for zero area."""
     g = F.col(geometry) if isinstance(geometry, str) else geometry
-    rings = F.flatten(
-        F.transform(g, lambda poly: F.transform(poly, lambda ring, i: _oriented(ring, i == 0)))
+    ring_stats = F.flatten(
+        F.transform(
+            g,
+            lambda poly: F.transform(
+                poly, lambda ring, i: F.struct((i == 0).alias("outer"), _ring_stats(ring).alias("s"))
+            ),
+        )
     )
+    oriented = F.transform(ring_stats, lambda r: _oriented(r["s"], r["outer"]))
     zero = F.struct(
         F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")
     )
-    total = F.aggregate(
-        rings,
+    return F.aggregate(
+        oriented,
         zero,
         lambda acc, r: F.struct(
             (acc["a"] + r["a"]).alias("a"),
             (acc["mx"] + r["mx"]).alias("mx"),
             (acc["my"] + r["my"]).alias("my"),
         ),
-    )
-    area = total["a"]
-    return F.struct(
-        F.when(area != 0, total["mx"] / area).alias("long"),
-        F.when(area != 0, total["my"] / area).alias("lat"),
+        lambda t: F.struct(
+            F.when(t["a"] != 0, t["mx"] / t["a"]).alias("long"),
+            F.when(t["a"] != 0, t["my"] / t["a"]).alias("lat"),
+        ),
     )

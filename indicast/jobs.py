@@ -19,7 +19,7 @@ from indicast.plans import countries, feed_audit, global_table, rates, reports,
 from indicast.schemas import RATES_SCHEMA
 from indicast.session import run_dir
 from indicast.sinks.jdbc import replace_jdbc_table
-from indicast.sinks.reconcile import reconcile
+from indicast.sinks.reconcile import reconcile, write_verified
 from indicast.sinks.store import SnapshotStore
 from indicast.sinks.typed_table import store_typed
 from indicast.sources.jdbc import read_jdbc
@@ -59,13 +59,9 @@ def _store(spark: SparkSession, label: str) -> SnapshotStore:
     return SnapshotStore(spark, run_dir(spark, label))
 
 
-def _checked(spark: SparkSession, written: DataFrame, path: str) -> DataFrame:
-    """Read a written snapshot back and fail unless it equals what was written."""
-    back = spark.read.parquet(path)
-    check = reconcile(spark, written, back).first()
-    if check.missing_rows or check.extra_rows or check.source_rows != check.table_rows:
-        raise RuntimeError(f"read-back of {path} does not match: {check.asDict()}")
-    return back
+def _write_checked(store: SnapshotStore, table: str, df: DataFrame) -> str:
+    """Write a new version of ``table`` and verify the read-back; return its folder."""
+    return write_verified(lambda rows: store.write(table, rows), df)
 
 
 # ---------------------------------------------------------------- rates table
@@ -81,8 +77,7 @@ def load_full_into(store: SnapshotStore, d: DataFrame, r: DataFrame, delivery_id
     bad = rates.malformed_week_records(r.join(chosen, "delivery_id"))
     store.write(f"{table}_quarantine", bad.withColumn("reason", F.lit("bad_year_week")))
     loaded = rates.load_full(d, r, delivery_id, now)
-    path = store.write(table, loaded)
-    return _checked(store.spark, loaded, path)
+    return store.spark.read.parquet(_write_checked(store, table, loaded))
 
 
 def ingest_rates_full(spark: SparkSession, folder: str, delivery_id=None, now=None) -> DataFrame:
@@ -246,10 +241,7 @@ def store_global_table(spark: SparkSession, folder: str, now=global_table.DEFAUL
     """Build the global table, write it as a new stored version, verify the
     read-back, and return the committed folder."""
     store = _store(spark, "build_global_table")
-    built = global_rows(spark, folder, now)
-    path = store.write(GLOBAL_TABLE, built)
-    _checked(spark, built, path)
-    return path
+    return _write_checked(store, GLOBAL_TABLE, global_rows(spark, folder, now))
 
 
 def build_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW) -> DataFrame:

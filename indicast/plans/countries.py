@@ -36,12 +36,13 @@ def numeric_attributes(profiles: DataFrame) -> DataFrame:
 
 
 def centroids(shapes: DataFrame) -> DataFrame:
-    """Planar area-weighted centroid (longitude, latitude) per shape row."""
-    c = multipolygon_centroid("geometry")
-    return shapes.select(
-        "iso_a3", "name", c["long"].alias("country_long"), c["lat"].alias("country_lat")
-    )
+    """Planar area-weighted centroid (longitude, latitude) per shape row.
 
+    The centroid struct is computed once in its own projection and its two
+    fields read afterwards, so the polygon sums are not evaluated twice.
+    """
+    c = shapes.select("iso_a3", "name", multipolygon_centroid("geometry").alias("__c"))
+    return c.select("iso_a3", "name", F.col("__c.long").alias("country_long"), F.col("__c.lat").alias("country_lat"))
 
 # The attribute measures stated in SQL (DuckDB dialect); the tests compare
 # :func:`numeric_attributes` with it.  Trimmed characters: Unicode white space.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,3 +24,34 @@ def reconcile(spark: SparkSession, written: DataFrame, read_back: DataFrame) ->
         src.exceptAll(back).select(F.count(F.lit(1))).scalar().alias("missing_rows"),
         back.exceptAll(src).select(F.count(F.lit(1))).scalar().alias("extra_rows"),
     )
+
+
+def fingerprint(columns: list[str]) -> list[Column]:
+    """Order-independent multiset fingerprint: row count and two sums of
+    row hashes (decimal sums, so they cannot overflow)."""
+    cols = [F.col(f"`{c}`") for c in columns]
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(F.hash(*cols).cast("decimal(20,0)")), F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    ]
+
+
+def write_verified(write, df: DataFrame) -> str:
+    """Write ``df`` with ``write(df) -> path`` and verify the read-back.
+
+    The fingerprint of the written rows is collected by ``observe`` during
+    the write itself, so the source plan runs once; the read-back is a plain
+    scan.  Only on a mismatch is the exact multiset difference computed for
+    the error message.
+    """
+    spark = df.sparkSession
+    obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
+    path = write(df.observe(obs, *fingerprint(df.columns)))
+    sent = obs.get
+    back = spark.read.parquet(path).select(*df.columns)
+    got = back.agg(*fingerprint(df.columns)).first().asDict()
+    if any(sent[k] != got[k] for k in ("rows", "h1", "h2")):
+        detail = reconcile(spark, df, back).first().asDict()
+        raise RuntimeError(f"read-back of {path} differs from the written rows: {detail}")
+    return path
