@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicast.functions.weeks import is_valid_year_week, year_week_to_date
 from indicast.operators.core import bounded_broadcast, keep_first
-from indicast.plans.rates import DELIVERY_COLUMNS
+from indicast.plans.rates import FULL_LOAD_SQL
 from indicast.schemas import FEED_COLUMNS, ROLLUP_COUNTRY
 
 FEED_KEY = ["country_code", "year_week", "indicator"]
@@ -315,3 +315,11 @@ UNION ALL
 SELECT delivery_id, record_pos, 'negative_count' FROM rate_records
   WHERE weekly_count < 0 OR cumulative_count < 0
 """
+
+PRIMARY_KEY_VIOLATIONS_SQL = f"""
+WITH f AS ({FULL_LOAD_SQL})
+SELECT country, date, indicator, count(*) AS rows,
+       (country IS NULL OR date IS NULL OR indicator IS NULL) AS has_null
+FROM f GROUP BY country, date, indicator
+HAVING count(*) > 1 OR country IS NULL OR date IS NULL OR indicator IS NULL
+"""

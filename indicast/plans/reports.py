@@ -168,3 +168,57 @@ def join_fanout(rates: DataFrame, profiles: DataFrame) -> DataFrame:
     return j.select(
         "country", "profile_rows", rr.alias("rates_rows"), (rr * (F.col("profile_rows") - 1)).alias("extra_rows")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reports over the current rates table stated in SQL (DuckDB dialect); each
+# builds on the replay statement of the rates table.  The tests compare the
+# plans above with them.
+
+def _over_rates(body: str) -> str:
+    from indicast.plans.rates import REPLAY_SQL
+
+    return f"WITH r AS ({REPLAY_SQL})\n{body}"
+
+
+_WS_SQL = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
+
+CONTINENT_WEEKLY_TOTALS_SQL = _over_rates(f"""
+SELECT continent, indicator, date, CAST(sum(weekly_count) AS BIGINT) AS weekly_count,
+       count(DISTINCT country_code) AS countries, count(*) AS rows
+FROM r WHERE trim(country, {_WS_SQL}) IS DISTINCT FROM '{ROLLUP_COUNTRY}'
+GROUP BY continent, indicator, date
+""")
+
+STALE_COUNTRIES_SQL = _over_rates("""
+, c AS (SELECT * FROM r WHERE indicator = 'cases' AND country_code IS NOT NULL AND country_code <> '')
+SELECT country_code, max(date) AS last_date,
+       CAST(floor(((SELECT max(date) FROM c) - max(date)) / 7) AS BIGINT) AS weeks_behind
+FROM c GROUP BY country_code
+HAVING floor(((SELECT max(date) FROM c) - max(date)) / 7) >= 2
+""")
+
+UNMATCHED_COUNTRIES_SQL = _over_rates(f"""
+SELECT trim(country, {_WS_SQL}) AS country, count(*) AS rows
+FROM r
+WHERE NOT EXISTS (SELECT 1 FROM country_profiles p
+                  WHERE trim(p.country, {_WS_SQL}) IS NOT DISTINCT FROM trim(r.country, {_WS_SQL}))
+GROUP BY 1
+""")
+
+MISSING_SHAPES_SQL = _over_rates(f"""
+SELECT trim(country_code, {_WS_SQL}) AS country_code, count(*) AS rows
+FROM r
+WHERE trim(country_code, {_WS_SQL}) <> ''
+  AND NOT EXISTS (SELECT 1 FROM country_shapes s WHERE s.iso_a3 = trim(r.country_code, {_WS_SQL}))
+GROUP BY 1
+""")
+
+JOIN_FANOUT_SQL = _over_rates(f"""
+, p AS (SELECT trim(country, {_WS_SQL}) AS country, count(*) AS profile_rows FROM country_profiles
+        GROUP BY 1 HAVING count(*) >= 2),
+n AS (SELECT trim(country, {_WS_SQL}) AS country, count(*) AS rates_rows FROM r GROUP BY 1)
+SELECT p.country, p.profile_rows, coalesce(n.rates_rows, 0) AS rates_rows,
+       coalesce(n.rates_rows, 0) * (p.profile_rows - 1) AS extra_rows
+FROM p LEFT JOIN n ON p.country IS NOT DISTINCT FROM n.country
+""")

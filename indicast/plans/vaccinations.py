@@ -299,3 +299,21 @@ LEFT JOIN (
   FROM runs GROUP BY prefix
 ) q ON p.prefix IS NOT DISTINCT FROM q.prefix
 """
+
+
+def _weekly_totals_sql() -> str:
+    from indicast.plans.rates import REPLAY_SQL
+
+    news = [m for m in VACCINATION_MEASURES if m.startswith("new_")]
+    sums = ", ".join(f"CAST(coalesce(sum(v.{m}), 0) AS BIGINT) AS {m}" for m in news)
+    return f"""
+WITH r AS ({REPLAY_SQL}),
+w AS (SELECT DISTINCT country_code, date FROM r WHERE country_code IS NOT NULL AND country_code <> ''),
+p AS (SELECT * FROM ({PREPARE_SQL}) x WHERE country_code <> 'not found')
+SELECT w.country_code, w.date, {sums}, count(DISTINCT v.date) AS days_reported
+FROM w LEFT JOIN p v ON v.country_code = w.country_code AND v.date BETWEEN w.date - 6 AND w.date
+GROUP BY w.country_code, w.date
+"""
+
+
+WEEKLY_TOTALS_SQL = _weekly_totals_sql()

@@ -4,7 +4,7 @@ and the odd tables (nulls, repeated rows and repeated keys)."""
 import pytest
 
 from indicast import jobs
-from indicast.plans import countries, feed_audit, rates, vaccinations
+from indicast.plans import countries, feed_audit, rates, reports, vaccinations
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -25,6 +25,13 @@ CASES = [
     ("unmapped_locations", jobs.unmapped_locations, vaccinations.UNMAPPED_SQL),
     ("vaccination_quality", jobs.vaccination_quality, vaccinations.QUALITY_SQL),
     ("country_attributes_numeric", jobs.country_attributes_numeric, countries.NUMERIC_ATTRIBUTES_SQL),
+    ("check_primary_key", jobs.check_primary_key, feed_audit.PRIMARY_KEY_VIOLATIONS_SQL),
+    ("continent_weekly_totals", jobs.continent_weekly_totals, reports.CONTINENT_WEEKLY_TOTALS_SQL),
+    ("stale_countries", jobs.stale_countries, reports.STALE_COUNTRIES_SQL),
+    ("unmatched_countries", jobs.unmatched_countries, reports.UNMATCHED_COUNTRIES_SQL),
+    ("missing_shapes", jobs.missing_shapes, reports.MISSING_SHAPES_SQL),
+    ("country_join_fanout", jobs.country_join_fanout, reports.JOIN_FANOUT_SQL),
+    ("weekly_vaccination_totals", jobs.weekly_vaccination_totals, vaccinations.WEEKLY_TOTALS_SQL),
 ]
 
 
