@@ -121,6 +121,22 @@ SHAPES_SCHEMA = T.StructType(
 )
 
 GLOBAL_COLUMNS = RATES_COLUMNS + COUNTRY_COLUMNS + VACCINATION_MEASURES + ["country_long", "country_lat"]
+
+
+def _country_type(name: str) -> T.DataType:
+    if name == "area_in_sqr_mi":
+        return T.LongType()
+    if name == "gpd_per_capita":
+        return T.DoubleType()
+    return T.StringType()
+
+
+GLOBAL_SCHEMA = T.StructType(
+    list(RATES_SCHEMA.fields)
+    + [T.StructField(c, _country_type(c)) for c in COUNTRY_COLUMNS]
+    + [T.StructField(m, T.LongType()) for m in VACCINATION_MEASURES]
+    + [T.StructField("country_long", T.DoubleType()), T.StructField("country_lat", T.DoubleType())]
+)
 GLOBAL_KEY = RATES_KEY
 
 # Daily fill profiles: NULL -> 0 for numeric columns, NULL -> '' for text.

@@ -100,3 +100,51 @@ def daily_run(steps: list[tuple[str, Callable[[], object]]], retries: int = 1, d
     table), each retried once after five minutes by default; a step that
     still fails stops the run."""
     return [with_retry(fn, name, retries, delay_seconds, sleep) for name, fn in steps]
+
+
+GLOBAL_TABLE = "cumulative_number_for_14_days_of_covid_19_cases_per_100000"
+
+
+def run_daily_refresh(spark: SparkSession, *, feed_landing: str, manifest: DataFrame, vaccination_landing: str,
+                      profiles: DataFrame, code_map: DataFrame, shapes: DataFrame, root: str,
+                      now=None, refresh_global_each_batch: bool = True, retries: int = 1,
+                      delay_seconds: float = 300.0, sleep: Callable[[float], None] = time.sleep) -> SnapshotStore:
+    """The daily run from one entry point: rates, then vaccinations, then the
+    global table; each step retried once after five minutes by default.
+
+    Tables live below ``<root>/tables`` and stream checkpoints below
+    ``<root>/checkpoints``; rerunning picks up only files not yet applied.
+    With ``refresh_global_each_batch`` the global table is also refreshed
+    after every applied rates batch.  Returns the table store.
+    """
+    from indicast.plans import global_table
+    from indicast.plans.countries import centroids
+    from indicast.schemas import GLOBAL_SCHEMA
+    from indicast.streaming import vaccinations as vstream
+
+    store = SnapshotStore(spark, f"{root.rstrip('/')}/tables")
+    checkpoints = f"{root.rstrip('/')}/checkpoints"
+    shape_centroids = centroids(shapes)
+    stamp = global_table.DEFAULT_NOW if now is None else now
+
+    def refresh_global(_version: int | None = None) -> None:
+        if not store.exists(RATES_TABLE):
+            return
+        stored = store.read_or(GLOBAL_TABLE, spark.createDataFrame([], GLOBAL_SCHEMA))
+        fresh = global_table.update(
+            stored, store.read(RATES_TABLE), profiles, vstream.rollup_table(store, code_map), shape_centroids, stamp
+        )
+        store.write(GLOBAL_TABLE, fresh)
+
+    steps = [
+        ("rates", lambda: run_rates_refresh(
+            spark, feed_landing, manifest, store, f"{checkpoints}/rates",
+            after_batch=refresh_global if refresh_global_each_batch else None,
+        ).awaitTermination()),
+        ("vaccinations", lambda: vstream.run_rollup(
+            spark, vaccination_landing, store, f"{checkpoints}/vaccinations"
+        ).awaitTermination()),
+        ("global table", refresh_global),
+    ]
+    daily_run(steps, retries, delay_seconds, sleep)
+    return store

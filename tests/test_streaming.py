@@ -65,3 +65,25 @@ def test_daily_run_retries_once():
 
     out = refresh.daily_run([("rates", flaky), ("global", lambda: "done")], sleep=slept.append)
     assert out == ["ok", "done"] and slept == [300.0]
+
+
+def test_daily_refresh_matches_batch_pipeline(spark, sf0001):
+    from indicast.plans import global_table
+    from indicast.plans.countries import centroids
+
+    d, r = jobs.deliveries(spark, sf0001), jobs.records(spark, sf0001)
+    v, cm = jobs.vaccination_rows(spark, sf0001), jobs.code_map(spark, sf0001)
+    prof, shp = jobs.profiles(spark, sf0001), jobs.shapes(spark, sf0001)
+    feed_landing = tempfile.mkdtemp(prefix="dfeed-")
+    vacc_landing = tempfile.mkdtemp(prefix="dvacc-")
+    _land(r, feed_landing, [x.delivery_id for x in d.orderBy("delivered_at", "delivery_id").collect()])
+    v.write.mode("append").parquet(os.path.join(vacc_landing, "batch1"))
+    store = refresh.run_daily_refresh(
+        spark, feed_landing=f"{feed_landing}", manifest=d, vaccination_landing=os.path.join(vacc_landing, "batch*"),
+        profiles=prof, code_map=cm, shapes=shp, root=tempfile.mkdtemp(prefix="daily-"),
+    )
+    got = store.read(refresh.GLOBAL_TABLE)
+    empty = spark.createDataFrame([], global_table.build(rates.replay(d, r), prof, vaccinations.prepare(v, cm), centroids(shp)).schema)
+    want = global_table.update(empty, rates.replay(d, r), prof, vaccinations.prepare(v, cm), centroids(shp))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
