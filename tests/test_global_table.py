@@ -12,6 +12,7 @@ NOW = dt.datetime(2024, 1, 1)
 D = dt.date(2020, 7, 29)
 
 
+# Made-up rates, attribute, vaccination and shape rows for the test.
 def rates_rows(spark):
     base = ("EUROPE", 1000, "cases", "2020-30", "src", None)
     data = [

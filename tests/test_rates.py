@@ -22,6 +22,7 @@ def rec(did, pos, country, code, indicator, week, weekly, cumulative, population
     return (did, pos, country, code, "EUROPE", population, indicator, week, "src", note, weekly, cumulative, rate)
 
 
+# Made-up feed records for the test: countries, codes and counts are invented.
 GOLDEN = [
     rec(1, 0, "Alpha ", "AAA", "cases", "2020-29", 10.0, 10.0),
     rec(1, 1, "Alpha", "AAA", "cases", "2020-30", 20.9, 30.0),

@@ -20,6 +20,7 @@ def codes(spark):
     return spark.createDataFrame([("AA", "AAA"), ("BB", "BBB"), ("CC", "CCC"), ("NA", " NAM ")], "iso2 string, iso3 string")
 
 
+# Made-up vaccination rows for the test, with invalid dates and unknown prefixes.
 GOLDEN = [
     (D29, "AA", 10), (D29, "AA_X", 4), (D29, "AA_X_1", 1), (D29, "BB", None), (D29, "ZZ", 7),
     (D28, "AA", 99), (None, "AA", 5), ("", "AA", 5), ("2021/03/15", "AA", 5), ("2022-02-30", "AA", 5),
