@@ -24,3 +24,9 @@ def parse_iso_date(col: Column | str) -> Column:
     first = F.when(shaped & m.between(1, 12), F.make_date(y, m, F.lit(1)))
     valid = first.isNotNull() & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
     return F.when(valid, F.date_add(first, d - 1))
+
+
+def date_to_string(col: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
+    """Format a date or timestamp as text (for keys that must be text)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(c, pattern)

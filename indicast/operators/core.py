@@ -57,13 +57,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = False,
+           reject_duplicates: bool = True) -> DataFrame:
     """Insert new keys and overwrite matching keys in all columns; never delete.
 
     With ``null_safe=False`` keys compare by plain equality, so a target row
-    with a NULL key part is never replaced.  The batch must be unique on
-    ``keys``; see :func:`duplicate_keys`.
+    with a NULL key part is never replaced (and, as in a unique index, NULL
+    key parts never conflict).  With ``reject_duplicates`` a batch holding a
+    key twice fails the job when it runs (``raise_error``), rather than
+    letting an arbitrary copy win; the check shares the shuffle on ``keys``.
     """
+    if reject_duplicates:
+        batch = _reject_duplicate_keys(batch, keys, null_safe)
     t = target.alias("t")
     b = batch.select(*keys).alias("b")
     cond = None
@@ -74,6 +79,19 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe:
     return kept.unionByName(batch.select(*target.columns))
 
 
+def _reject_duplicate_keys(batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    counted = batch.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    comparable = F.lit(True)
+    if not null_safe:
+        for k in keys:
+            comparable = comparable & F.col(k).isNotNull()
+    dup = comparable & (F.col("__n") > 1)
+    message = F.concat(F.lit("upsert batch repeats key "), F.to_json(F.struct(*keys)))
+    return counted.where(
+        F.when(dup, F.raise_error(message)).otherwise(F.lit(True))
+    ).drop("__n")
+
+
 def null_safe_equal_all(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair is equal, NULL equal to NULL."""
     out = F.lit(True)

@@ -143,3 +143,14 @@ def test_change_counts_against_states(spark, sf0001):
         assert cc[row.delivery_id].unchanged == same
         assert cc[row.delivery_id].updated == present.count() - same
         state = rates.apply_daily(state, d, r, delivery_id=row.delivery_id).checkpoint()
+
+
+def test_upsert_rejects_repeated_batch_keys(spark):
+    from indicast.operators.core import upsert
+
+    target = spark.createDataFrame([("A", 1), (None, 2)], "k string, v long")
+    ok = spark.createDataFrame([("A", 5), (None, 6), (None, 7)], "k string, v long")
+    assert sorted(upsert(target, ok, ["k"]).collect(), key=lambda r: (str(r.k), r.v)) == [("A", 5), (None, 2), (None, 6), (None, 7)]
+    bad = spark.createDataFrame([("B", 1), ("B", 2)], "k string, v long")
+    with pytest.raises(Exception, match="repeats key"):
+        upsert(target, bad, ["k"]).collect()
