@@ -317,3 +317,33 @@ GROUP BY w.country_code, w.date
 
 
 WEEKLY_TOTALS_SQL = _weekly_totals_sql()
+
+
+def _coverage_sql() -> str:
+    from indicast.plans.rates import REPLAY_SQL
+
+    return f"""
+WITH r AS ({REPLAY_SQL}),
+v AS (
+  SELECT location_key, {VALID_DATE_SQL} AS vdate, cumulative_persons_fully_vaccinated AS f
+  FROM vaccination_rows
+  WHERE location_key IS NOT NULL AND position('_' IN location_key) = 0
+    AND cumulative_persons_fully_vaccinated IS NOT NULL
+),
+v2 AS (SELECT * FROM v WHERE vdate IS NOT NULL),
+last AS (SELECT location_key, max(vdate) AS latest_date FROM v2 GROUP BY location_key),
+val AS (SELECT l.location_key, l.latest_date, max(v2.f) AS fully_vaccinated
+        FROM last l JOIN v2 ON v2.location_key = l.location_key AND v2.vdate = l.latest_date
+        GROUP BY l.location_key, l.latest_date),
+rl AS (SELECT country_code, max(date) AS d FROM r WHERE country_code IS NOT NULL GROUP BY country_code),
+pop AS (SELECT r.country_code, max(r.population) AS population
+        FROM r JOIN rl ON r.country_code = rl.country_code AND r.date = rl.d GROUP BY r.country_code)
+SELECT val.location_key, c.iso3 AS country_code, val.latest_date, val.fully_vaccinated, pop.population,
+       CASE WHEN pop.population IS NULL OR pop.population = 0 THEN NULL
+            ELSE 100.0 * val.fully_vaccinated / pop.population END AS coverage
+FROM val JOIN code_map c ON c.iso2 = val.location_key
+LEFT JOIN pop ON pop.country_code = c.iso3
+"""
+
+
+COVERAGE_LATEST_SQL = _coverage_sql()

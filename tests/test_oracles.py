@@ -32,6 +32,7 @@ CASES = [
     ("missing_shapes", jobs.missing_shapes, reports.MISSING_SHAPES_SQL),
     ("country_join_fanout", jobs.country_join_fanout, reports.JOIN_FANOUT_SQL),
     ("weekly_vaccination_totals", jobs.weekly_vaccination_totals, vaccinations.WEEKLY_TOTALS_SQL),
+    ("vaccination_coverage_latest", jobs.vaccination_coverage_latest, vaccinations.COVERAGE_LATEST_SQL),
 ]
 
 
@@ -40,3 +41,33 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_within_rank_tolerance(spark, request, which):
+    """p50 and p90 are values whose rank is within 1% of n of ceil(q * n)."""
+    import math
+
+    from indicast.schemas import ROLLUP_COUNTRY
+
+    folder = request.getfixturevalue(which)
+    got = {(r.continent, r.indicator): r for r in jobs.approx_weekly_count_quantiles(spark, folder).collect()}
+    rates_rows = jobs.incremental_refresh(spark, folder).collect()
+    groups = {}
+    for r in rates_rows:
+        if r.country is not None and r.country.strip() == ROLLUP_COUNTRY:
+            continue
+        groups.setdefault((r.continent, r.indicator), []).append(r.weekly_count)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        row = got[key]
+        assert row.rows == len(values)
+        vals = sorted(v for v in values if v is not None)
+        n = len(vals)
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            if n == 0:
+                assert v is None
+                continue
+            target = math.ceil(q * n)
+            lo, hi = vals.index(v) + 1, n - vals[::-1].index(v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
