@@ -49,10 +49,11 @@ def limit_violation(columns=RATES_DDL_COLUMNS) -> Column:
 
 def store_typed(spark: SparkSession, rows: DataFrame, table: str, location: str,
                 columns=RATES_DDL_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Declare ``table`` at ``location``, insert the fitting rows and return
-    (stored table, rejected rows with ``reason``)."""
+    """Declare a new ``table`` at ``location``, insert the fitting rows and
+    return (stored table, rejected rows with ``reason``)."""
     ddl = ", ".join(f"`{n}` {t}" for n, t, _ in columns)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # Creation fails if ``table`` already exists: an existing table is never
+    # dropped or overwritten here.
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{location}'")
     checked = rows.withColumn("reason", limit_violation(columns))
     fitting = checked.where(F.col("reason").isNull()).select(
