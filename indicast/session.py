@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Stored tables, quarantines and stream checkpoints of a run live below it,
     so every executor can read what another wrote.  The setting must name a
-    shared file system (HDFS, object store, NFS) on a cluster.
+    shared file system (HDFS, object store, NFS) on a cluster.  Only a local
+    master, whose executors share one disk, may leave it unset: it then gets a
+    fresh temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="indicast-"))
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
 
 
