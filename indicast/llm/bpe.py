@@ -21,22 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicast.llm.word_table import WordTable, slices
+from indicast.llm.word_table import Words, WordTable, byte_of_char, slices
 
 WORD_START = r"(?U)(?= \S)(?<=\S)"
 
 
-def _byte_of_char() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def id_pieces(definition: str) -> list[bytes]:
     """The bytes of each id of a byte-level vocabulary."""
     parsed = json.loads(definition)
-    byte_of = _byte_of_char()
+    byte_of = byte_of_char()
     pieces = {i: bytes(byte_of[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
     pieces |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
@@ -82,23 +75,17 @@ def _per_text(docs: DataFrame, doc_id: Column, text: Column, tokenizer_file: str
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        table, pieces = WordTable(tokenizer), id_pieces(shared.value)
+        table, pieces = WordTable(Words(shared.value)), id_pieces(shared.value)
         parts = (pa.array([b"%d," % i for i in range(len(pieces))]), pa.array(pieces))
         names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
         for batch in batches:
             for part in slices(batch, 1):
-                words = part.column(2)
+                words = part.column(1)
                 counts = np.diff(words.offsets.to_numpy())
                 ids, sizes = table.encode(words.flatten(), counts)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays([part.column(0), *finish(ids, ends, parts)], names)
 
-    filled = F.coalesce(text, F.lit(""))
-    words = docs.select(doc_id.alias("doc_id"), filled.alias("text"), F.split(filled, WORD_START).alias("words"))
+    words = docs.select(doc_id.alias("doc_id"), F.split(F.coalesce(text, F.lit("")), WORD_START).alias("words"))
     kind = words.schema["doc_id"].dataType.simpleString()
     return words.mapInArrow(run, f"doc_id {kind}, {columns}")

@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers.
 
-A text is a sequence of words.  A run of K words is a closed syncmer when the
+A text is a sequence of words, separated by blanks.  A run of K words is a closed syncmer when the
 smallest hash among its inner word pairs lies at its first or last pair.  That
 depends on the run alone, so an edit changes only the anchors whose words it
 touches, and equal passages carry equal anchors at shifted positions.
@@ -16,29 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicast.llm.common import let
+
 K = 5
 SKETCH = 64
 ROWS_PER_RANGE = 256
 MAX_RANGES = 100_000
 
 
-def word_pairs(text: Column) -> Column:
-    """A hash for each two adjacent words."""
-    words = F.transform(F.filter(F.split(text, r"[\x09-\x0D ]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return F.when(F.size(words) < K, F.when(F.size(words) > 0, F.array(F.xxhash64(words)))
-                  .otherwise(F.array().cast("array<bigint>"))
-                  ).otherwise(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+def anchors(text: Column) -> Column:
+    """Closed syncmers of ``text`` as (position in words, hash)."""
+    words = F.transform(F.filter(F.split(text, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return let(words, lambda ws: F.when(
+        F.size(ws) < K, F.transform(F.filter(F.array(ws), lambda w: F.size(w) > 0), lambda w: _anchor(F.lit(0), w))
+    ).otherwise(let(F.zip_with(ws, F.slice(ws, 2, F.size(ws)), lambda a, b: F.xxhash64(a, b)), _syncmers)))
+
 
+def _anchor(position: Column, *hashes: Column) -> Column:
+    return F.struct(position.alias("position"), F.xxhash64(*hashes).alias("hash"))
 
-def anchors(pairs: Column) -> Column:
-    """Closed syncmers as (position in words, hash), from ``word_pairs``."""
-    def anchor(x: Column, i: Column) -> Column:
-        second, third, last = (F.get(pairs, i + j) for j in (1, 2, K - 2))
-        at_edge = F.least(x, last) <= F.least(second, third)
-        return F.when(last.isNull() & (i == 0) | last.isNotNull() & at_edge,
-                      F.struct(i.alias("position"), F.xxhash64(x, third, last).alias("hash")))
 
-    return F.filter(F.transform(pairs, anchor), lambda a: a.isNotNull())
+def _syncmers(pairs: Column) -> Column:
+    """From the hash of each two adjacent words (the last one has no partner)."""
+    inner = lambda i, j: F.get(pairs, i + j)
+    runs = F.sequence(F.lit(0), F.size(pairs) - K)
+    closed = F.filter(runs, lambda i: F.least(inner(i, 0), inner(i, K - 2)) <= F.least(*[inner(i, j) for j in range(1, K - 2)]))
+    return F.transform(closed, lambda i: _anchor(i, inner(i, 0), inner(i, 2), inner(i, K - 2)))
 
 
 def sketch(found: Column) -> Column:
@@ -53,9 +56,8 @@ def as_hex(sketched: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common anchors among all anchors of both."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    return let(F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH), lambda both: F.when(
+        F.size(both) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)))
 
 
 def with_next(docs: DataFrame, doc_id: Column, carried: list[str]) -> DataFrame:
@@ -92,16 +94,14 @@ def fingerprint_edits(docs: DataFrame, doc_id: Column, text: Column) -> DataFram
     first as many of the next document.
     """
     base = docs.select(doc_id.alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    base = base.withColumn("pairs", word_pairs(F.col("text"))).select(
-        "doc_id", "text", sketch(anchors(F.col("pairs"))).alias("sketch"))
+    base = base.withColumn("sketch", sketch(anchors(F.col("text"))))
     paired = with_next(base, F.col("doc_id"), ["text", "sketch"])
     n = F.length("text")
     tail = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring(F.col("next.text"), F.lit(1), tail))
     out = paired.select("doc_id", n.cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next_sketch"),
                         edited.alias("edited"))
-    out = out.withColumn("pairs", word_pairs(F.col("edited"))).withColumn(
-        "edited_sketch", sketch(anchors(F.col("pairs"))))
+    out = out.withColumn("edited_sketch", sketch(anchors(F.col("edited"))))
     return out.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_hex(F.col("sketch")).alias("fingerprint"), as_hex(F.col("edited_sketch")).alias("edited_fingerprint"),

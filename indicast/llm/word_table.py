@@ -4,37 +4,103 @@ Tokenizers treat the pieces between word boundaries independently.  A batch of
 texts is therefore reduced to its distinct words; each is encoded once, kept
 for later batches while the table is small, and the ids are put back at the
 positions of the words.
+
+Common words (Latin letters, digits, punctuation) are merged by tiktoken, which
+is several times faster and gives the same ids, because both vocabularies
+number their tokens in merge order.  All others go through the tokenizers
+library itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 TABLE_WORDS = 400_000
-SLICE_BYTES = 8 << 20
+SLICE_WORDS = 1 << 20
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+WORD_END = "</w>"
+
+Encoder = Callable[[str], list[int]]
+
+
+def byte_of_char() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class Words:
+    """Encodes single words exactly as the tokenizers library does."""
+
+    def __init__(self, definition: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        parsed = json.loads(definition)
+        self.full = Tokenizer.from_str(definition)
+        self.full.no_truncation()
+        self.full.no_padding()
+        special = {t["content"] for t in parsed["added_tokens"]}
+        ends = parsed["model"].get("end_of_word_suffix") == WORD_END
+        byte_of = byte_of_char()
+        ranks = {}
+        for token, i in parsed["model"]["vocab"].items():
+            if token not in special:
+                # 0xFF never occurs in UTF-8, so it can stand for the word's end
+                closed = ends and token.endswith(WORD_END)
+                chars = token.removesuffix(WORD_END) if closed else token
+                ranks[bytes(byte_of[c] for c in chars) + b"\xff" * closed] = i
+        merges = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.one = self._closed_words(merges) if ends else merges.encode_ordinary
+        self.common = re.compile("[\n -~\u00a1-\u00ff]*").fullmatch
+
+    @staticmethod
+    def _closed_words(merges) -> Encoder:
+        import regex
+
+        split, merge = regex.compile(WORD_PIECES).findall, merges._encode_single_piece
+
+        def one(word: str) -> list[int]:
+            word = word.lower()
+            if word.isalpha():
+                return merge(word.encode() + b"\xff")
+            return [i for piece in split(word) for i in merge(piece.encode() + b"\xff")]
+
+        return one
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        one, common = self.one, self.common
+        out = [one(w) if common(w) and "<|" not in w else None for w in words]
+        if rare := [i for i, ids in enumerate(out) if ids is None]:
+            found = self.full.encode_batch_fast([words[i] for i in rare], add_special_tokens=False)
+            for i, e in zip(rare, found, strict=True):
+                out[i] = e.ids
+        return out
 
 
-def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` whose texts hold about SLICE_BYTES each."""
-    lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-    sizes = np.cumsum(lengths)
-    start = 0
+def slices(batch: pa.RecordBatch, words: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with about SLICE_WORDS words each."""
+    ends = batch.column(words).offsets.to_numpy()[1:]
+    start, base = 0, 0
     while start < batch.num_rows:
-        base = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, base + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_WORDS, side="right")))
         yield batch.slice(start, stop - start)
-        start = stop
+        start, base = stop, ends[stop - 1]
 
 
 class WordTable:
     """Ids of each distinct word, as one flat array with a range per word."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, encoder: Callable[[list[str]], list[list[int]]]):
+        self.encoder = encoder
         self.clear()
 
     def clear(self) -> None:
@@ -43,9 +109,9 @@ class WordTable:
         self.ends = np.zeros(1, np.int64)
 
     def _add(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = self.encoder(words)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, flat])
