@@ -120,3 +120,8 @@ def without_lines(text: Column, removed: Column) -> Column:
     """``text`` without the lines whose numbers are in ``removed``."""
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(removed, i))
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
+
+
+def has_long_line(text: Column) -> Column:
+    """Whether any line has MIN_WORDS words or more."""
+    return F.exists(F.split(text, "\n"), lambda line: F.size(_words(line)) >= MIN_WORDS)
