@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = secret_scan.scan_secrets(docs, F.col("text"), F.col("source"), repository(),
-                                     **{c: F.col(c) for c in DOCUMENT_COLUMNS})
+                                     {c: F.col(c) for c in DOCUMENT_COLUMNS})
     masked = found.withColumn("masked", secret_scan.masked(F.col("text"), F.col("spans")))
     changed = ~F.col("masked").eqNullSafe(F.col("text"))
     return (masked.withColumn("n_chars", F.when(changed, F.length("masked")).otherwise(F.col("n_chars")))

@@ -43,7 +43,7 @@ def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each text; opaque tokens count when one source alone has them."""
     docs = read_documents(spark, folder)
     return secret_scan.span_report(secret_scan.scan_secrets(
-        docs, F.col("text"), F.col("source"), repository(), doc_id=F.col("doc_id")))
+        docs, F.col("text"), F.col("source"), repository(), {"doc_id": F.col("doc_id")}))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def _joined(spans: Column) -> Column:
         ":", F.get(kind, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def scan_secrets(docs: DataFrame, text: Column, owner: Column, repository: Column, **keep: Column) -> DataFrame:
+def scan_secrets(docs: DataFrame, text: Column, owner: Column, repository: Column, keep: dict[str, Column]) -> DataFrame:
     """One row per input row: the ``keep`` columns and what was found.
 
     ``base`` and ``spans`` are arrays of (start, rank, end, live): ``base``
