@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.llm import (bpe, exact_dedup, fingerprints, line_dedup, packing, secret_scan, sharding, simhash,
-                          toxicity)
+                          substring_dedup, toxicity)
 from indicast.llm.common import read_documents
 
 FOLDS = 5
@@ -90,3 +90,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each text and of an edited copy, and how alike they are."""
     return fingerprints.fingerprint_edits(read_documents(spark, folder), F.col("doc_id"), F.col("text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text repeats earlier passages of 100 bytes, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_documents(spark, folder), F.col("doc_id"), F.col("text"))
