@@ -9,10 +9,10 @@ only the surroundings of anchors that occur more than once are looked at.  Equal
 surroundings are first reduced to their earliest occurrence; the others are
 removed whole.  The differing ones are dealt out by anchor, and their suffixes
 are ordered in shards: each shard sorts its own and keeps the Burrows-Wheeler
-transform.  The shards' orders are then merged by refining their interleave one
-character at a time from the transforms alone.  After WIDTH steps, suffixes
-whose next WIDTH bytes are equal lie in one interval, and all but the earliest
-of an interval start a repeated string.
+transform.  The shards' orders are then merged by refining their interleave
+symbol by symbol from the transforms alone.  In the end, suffixes whose next
+WIDTH bytes are equal lie in one interval, and all but the earliest of an
+interval start a repeated string.
 
 Null texts count as empty.  Rows that repeat a document id are one document;
 rows without an id come first.
@@ -32,6 +32,7 @@ from indicast.llm.common import stored
 
 WIDTH = 100
 ANCHOR = 32              # a power of two
+STEP = 4                 # bytes in a symbol; divides WIDTH
 SHARD_STRINGS = 256
 BATCH_STRINGS = 20_000
 
@@ -46,10 +47,14 @@ def _sliding(op, values: np.ndarray, width: int) -> np.ndarray:
     return op(out[:len(out) - rest], out[rest:]) if rest else out
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of one text of bytes."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``anchor, key, low, high`` of each anchor of one text of bytes.
+
+    ``low`` and ``high`` bound the surroundings, which hold every string of
+    WIDTH bytes around the anchor; ``key`` is their hash.
+    """
     if len(data) < WIDTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     h = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     h ^= h >> np.uint64(29)
     size, odd = 1, 0xBF58476D1CE4E5B9
@@ -57,73 +62,81 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         h = h[:-size] * np.uint64(odd) + h[size:]
         odd = odd * odd % (1 << 64)
         size *= 2
-    h ^= h >> np.uint64(31)
+    twice = h[:-size] * np.uint64(odd) + h[size:]
+    h = h ^ h >> np.uint64(31)
     h *= np.uint64(0x94D049BB133111EB)
     h ^= h >> np.uint64(32)
     around = WIDTH - ANCHOR + 1
     least = _sliding(np.minimum, h, around)
     edge = np.zeros(around - 1, np.uint64)
     chosen = np.flatnonzero(h == _sliding(np.maximum, np.concatenate([edge, least, edge]), around))
-    return chosen, h[chosen].view(np.int64)
+    low, high = np.maximum(0, chosen + ANCHOR - WIDTH), np.minimum(len(data), chosen + WIDTH)
+    # three overlapping runs of 2 * ANCHOR bytes cover the surroundings
+    key = (high - low).astype(np.uint64)
+    for start in (low, (low + high - 2 * ANCHOR) // 2, high - 2 * ANCHOR):
+        key = (key ^ key >> np.uint64(29) ^ twice[start]) * np.uint64(0x94D049BB133111EB)
+    return h[chosen].view(np.int64), key.view(np.int64), low, high
 
 
-def _sorted_shard(strings: list[bytes], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The transform of one shard, and the string and start of each suffix.
+def _sorted_shard(strings: list[bytes]) -> tuple[np.ndarray, ...]:
+    """``symbol, before, which, start`` of each suffix of one shard, in order.
 
-    ``strings`` are in order, so that equal suffixes and string ends follow
-    the same order.  0 marks the end of a string; 0xFF never occurs in UTF-8,
-    so bytes can be raised by one.
+    ``symbol`` is the shard's Burrows-Wheeler transform with symbols of STEP
+    bytes: what stands before the suffix.  ``before`` is the place of the
+    suffix that starts with it, or -1.
     """
     longest = max(map(len, strings))
-    text = np.zeros((len(strings), 2 * longest + 1), np.uint8)
+    text = np.zeros((len(strings), STEP + 2 * longest + 1), np.uint8)
     sizes = np.array([len(s) for s in strings])
     for row, s in zip(text, strings, strict=True):
-        row[:len(s)] = np.frombuffer(s, np.uint8) + 1
+        row[STEP:STEP + len(s)] = np.frombuffer(s, np.uint8)
+    ends = np.cumsum(sizes + 1)
     which = np.repeat(np.arange(len(strings)), sizes + 1)
-    start = np.arange(len(which)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-    keys = np.lib.stride_tricks.sliding_window_view(text, longest, axis=1)[which, start]
+    start = np.arange(len(which)) - np.repeat(ends - sizes - 1, sizes + 1)
+    keys = np.lib.stride_tricks.sliding_window_view(text, longest, axis=1)[which, start + STEP]
     order = np.argsort(np.ascontiguousarray(keys).view(f"S{longest}").ravel(), kind="stable")
-    which, start = which[order], start[order]
-    before = np.where(start > 0, text[which, start - 1], 0).astype(np.uint8)
-    return before, which + first, start
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    symbol = np.lib.stride_tricks.sliding_window_view(text, STEP, axis=1)[which, start].copy().view(np.uint32).ravel()
+    before = np.where(start >= STEP, place[np.arange(len(place)) - STEP], -1)
+    return symbol[order], before[order], which[order], start[order]
 
 
 def merged_intervals(strings: list[bytes], depth: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``string, start, interval`` of each suffix: equal intervals agree in ``depth`` bytes.
+    """``string, start, interval`` of all runs of ``depth`` bytes that occur again.
 
-    Holds for suffixes of at least ``depth`` bytes.
+    Runs in one interval are equal.  Only the shards' transforms are read while
+    merging.  A suffix that is alone in its interval can have no equal, so it
+    is left out from then on.
     """
-    order = sorted(range(len(strings)), key=strings.__getitem__)
-    ranked = [strings[i] for i in order]
-    # neighbours in order go to different shards, which evens out their sizes
-    count = -(-len(ranked) // SHARD_STRINGS)
-    parts, names = [], []
-    for k in range(count):
-        parts.append(_sorted_shard(ranked[k::count], 0))
-        names.append(np.arange(len(ranked))[k::count][parts[-1][1]])
-    transform = np.concatenate([p[0] for p in parts])
-    shard = np.repeat(np.arange(count, dtype=np.uint16), [len(p[0]) for p in parts])
-    interval = np.zeros(len(shard), np.int32)
-    for _ in range(depth):
-        merged = np.empty_like(transform)
-        merged[np.argsort(shard, kind="stable")] = transform
-        step = np.argsort(merged, kind="stable")
-        shard, char, group = shard[step], merged[step], interval[step]
-        interval = np.zeros(len(shard), np.int32)
-        np.cumsum((char[1:] != char[:-1]) | (group[1:] != group[:-1]), out=interval[1:])
-    back = np.argsort(shard, kind="stable")
-    return np.array(order)[np.concatenate(names)], np.concatenate([p[2] for p in parts]), interval[back]
+    shards = [_sorted_shard(strings[i:i + SHARD_STRINGS]) for i in range(0, len(strings), SHARD_STRINGS)]
+    offsets = np.cumsum([0, *(len(s[0]) for s in shards)])
+    _, symbol = np.unique(np.concatenate([s[0] for s in shards]), return_inverse=True)
+    if symbol.max() < 1 << 16:
+        symbol = symbol.astype(np.uint16)                # sorted by radix
+    before = np.concatenate([np.where(s[1] < 0, -1, s[1] + at) for s, at in zip(shards, offsets[:-1], strict=True)])
+    which = np.concatenate([s[2] + i * SHARD_STRINGS for i, s in enumerate(shards)])
+    start = np.concatenate([s[3] for s in shards])
+
+    rows = np.flatnonzero(start >= depth)
+    interval = np.zeros(len(rows), np.int64)
+    for _ in range(depth // STEP):
+        found = symbol[rows]
+        order = np.argsort(found, kind="stable")
+        found, group, rows = found[order], interval[order], before[rows[order]]
+        new = np.concatenate([[True], (found[1:] != found[:-1]) | (group[1:] != group[:-1])]) if len(rows) else np.zeros(0, bool)
+        shared = ~(new & np.append(new[1:], True)) if len(rows) else new
+        rows, interval = rows[shared], np.cumsum(new)[shared]
+    return which[rows], start[rows], interval
 
 
 def _repeated_starts(strings: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(document, byte) where a string of WIDTH bytes starts that starts earlier too."""
     which, at, interval = merged_intervals(strings)
-    whole = at + WIDTH <= np.array([len(s) for s in strings])[which]
-    which, at, interval = which[whole], at[whole], interval[whole]
     doc, byte = docs[which], starts[which] + at
     order = np.lexsort((byte, doc, interval))
     doc, byte, interval = doc[order], byte[order], interval[order]
-    first = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
+    first = np.flatnonzero(np.diff(interval, prepend=-1))
     leader = np.repeat(first, np.diff(np.append(first, len(doc))))
     late = (doc != doc[leader]) | (byte != byte[leader])
     return doc[late], byte[late]
@@ -141,25 +154,53 @@ def _spans(doc: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[first], byte[first], byte[last] + WIDTH
 
 
+PLACE = ["anchor", "key", "id", "low", "high"]
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            at, h = anchors(np.frombuffer(batch.column(1)[row].as_py(), np.uint8))
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), batch.column(0)[row].as_py())), pa.array(at), pa.array(h)], ["id", "at", "anchor"])
+            anchor, key, low, high = anchors(np.frombuffer(batch.column(1)[row].as_py(), np.uint8))
+            if len(anchor):
+                ids = np.full(len(anchor), batch.column(0)[row].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, key, ids, low, high)], PLACE)
+
+
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies of earlier surroundings, and those to compare with others.
+
+    Rows come ordered by PLACE, so the first of equal surroundings is the
+    earliest.  Only the last such row is kept from batch to batch, however
+    often an anchor occurs.
+    """
+    def out(rows: np.ndarray, differs: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(rows[i]) for i in (0, 2, 3, 4)), pa.array(np.full(rows.shape[1], differs))],
+                                          ["anchor", "id", "low", "high", "differs"])
+
+    last, met = np.zeros((5, 0), np.int64), False
+    for batch in batches:
+        rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in PLACE])], axis=1)
+        if not rows.shape[1]:
+            continue
+        new = np.concatenate([[True], (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])])
+        yield out(rows[:, ~new], False)
+        firsts = rows[:, new]
+        meets = np.concatenate([[met], firsts[0, 1:] == firsts[0, :-1]])
+        met = bool(meets[-1])
+        yield out(firsts[:, :-1][:, meets[:-1] | meets[1:]], True)
+        last = firsts[:, -1:]
+    if met:
+        yield out(last, True)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            doc, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-            hits = batch.column(2)[row].values
-            at, h = hits.field("at").to_numpy(), hits.field("anchor")
-            low = np.maximum(0, at + ANCHOR - WIDTH)
-            near = [text[a:b] for a, b in zip(low.tolist(), (at + WIDTH).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), doc)), pa.array(low), h, pa.array(near, pa.binary())], ["id", "low", "anchor", "near"])
+            doc, text, hits = batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), batch.column(2)[row].values
+            low, high = hits.field("low"), hits.field("high")
+            near = [text[a:b] for a, b in zip(low.to_pylist(), high.to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([hits.field("anchor"), pa.array(near, pa.binary()), pa.array(np.full(len(near), doc)), low],
+                                             ["anchor", "near", "id", "low"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,20 +226,13 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``id`` (long) and ``data`` (binary).
     """
-    places = rows.mapInArrow(_find_anchors, "id bigint, at bigint, anchor bigint")
-    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    hits = places.join(repeated, "anchor").groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("hits"))
-    near = stored(rows.join(hits, "id").mapInArrow(_surroundings, "id bigint, low bigint, anchor bigint, near binary")
-                  .withColumn("key", F.xxhash64("near")), "surroundings")
-    place = F.struct("id", "low")
-    distinct = stored(near.groupBy("anchor", "key").agg(F.min(F.struct("id", "low", "near")).alias("first")), "distinct-surroundings")
-    copies = near.select("anchor", "key", "id", "low", F.octet_length("near").alias("size")).join(
-        distinct.select("anchor", "key", F.struct("first.id", "first.low").alias("first")), ["anchor", "key"]).where(
-        (place != F.col("first")) & (F.col("size") >= WIDTH)).select(
-        "id", F.col("low").alias("start"), (F.col("low") + F.col("size")).alias("end"))
-    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    differing = distinct.join(several, "anchor").select("anchor", "first.near", "first.id", "first.low")
-    compared = differing.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    places = rows.mapInArrow(_find_anchors, "anchor bigint, key bigint, id bigint, low bigint, high bigint")
+    sorted_out = stored(places.repartition("anchor").sortWithinPartitions(*PLACE).mapInArrow(
+        _sort_out, "anchor bigint, id bigint, low bigint, high bigint, differs boolean"), "repeated-anchors")
+    copies = sorted_out.where(~F.col("differs")).select("id", F.col("low").alias("start"), F.col("high").alias("end"))
+    hits = sorted_out.where("differs").groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("hits"))
+    near = rows.join(hits, "id").mapInArrow(_surroundings, "anchor bigint, near binary, id bigint, low bigint")
+    compared = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "id bigint, start bigint, end bigint")
     return copies.union(compared)
 
