@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicast.llm.common import stored
+
 TRIE_BYTES = 64 << 20
 
 
@@ -163,6 +165,7 @@ def mark_duplicates(docs: DataFrame, doc_id: Column, text: Column, keep: str = "
     filled = F.coalesce(text, F.lit(""))
     members = docs.select(doc_id.alias("doc_id"), F.sha2(filled, 256).alias("text_sha256"),
                           F.octet_length(filled).cast("long").alias("length"))
-    owned = members.join(text_owners(docs, doc_id, text, keep), ["text_sha256", "length"])
+    # read back from a table, so that Spark can split the rows of a hot text
+    owned = members.join(stored(text_owners(docs, doc_id, text, keep), "text-owners"), ["text_sha256", "length"])
     return owned.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         "text_sha256")
