@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from indicast.llm.common import stored
 
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 5_000
 MAX_TERMS = 4096
 MIN_EXAMPLES = 5         # a term must occur in as many examples
 MIN_Z = 6.0              # and differ by as many standard errors
