@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 
+# Casting alone would also read "48d" and "NaN".
+_PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,4 +37,5 @@ def location_level(col: Column | str) -> Column:
 
 def decimal_comma_to_double(col: Column | str) -> Column:
     """Read ``'48,0'`` as 48.0; NULL, empty or unreadable text gives NULL."""
-    return F.regexp_replace(_col(col), ",", ".").try_cast("double")
+    plain = F.regexp_replace(_col(col), ",", ".")
+    return F.when(plain.rlike(_PLAIN_DECIMAL), plain.try_cast("double"))

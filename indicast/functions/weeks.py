@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-YEAR_WEEK_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+YEAR_WEEK_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def is_valid_year_week(col: Column | str) -> Column:

@@ -169,7 +169,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         (
             "bad_code",
             F.when(code.isNull(), ~F.col("country").eqNullSafe(F.lit(ROLLUP_COUNTRY))).otherwise(
-                ~code.rlike(r"^[A-Z]{3}$")
+                ~code.rlike(r"^[A-Z]{3}\z")
             ),
         ),
         ("fractional_count", _not_whole(F.col("weekly_count")) | _not_whole(F.col("cumulative_count"))),

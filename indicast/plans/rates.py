@@ -134,15 +134,16 @@ def replay(
 
     Equals loading each delivery in turn (full -> replace, daily -> upsert
     with that delivery's ``delivered_at`` as ``updated_at``).  ``base`` is an
-    existing table the deliveries are applied to; a full delivery among them
-    discards it.  Keys compare exactly: a NULL code from the full file and a
+    existing table the deliveries are applied to; its rows count as delivered at
+    their ``updated_at``, so an older delivery never replaces them.  A full
+    delivery among the new ones discards it.  Keys compare exactly: a NULL code from the full file and a
     ``''`` code from daily files are different keys.
     """
     eff = effective_deliveries(deliveries, as_of)
     rows = clean_records(_with_delivery(records, eff), normalize_full_keys)
     rows = rows.repartition("country_code", "date")
     rows = first_per_delivery(rows, dedup_keys)
-    rows = rows.withColumn("updated_at", F.col("delivered_at")).withColumn("__prio", F.lit(1))
+    rows = rows.withColumn("updated_at", F.col("delivered_at"))
     if base is not None:
         no_full = eff.where(F.col("kind") == "full").select(F.count(F.lit(1))).scalar() == 0
         old = (
@@ -150,13 +151,12 @@ def replay(
             .select(*RATES_COLUMNS)
             .withColumn("delivered_at", F.col("updated_at"))
             .withColumn("delivery_id", F.lit(None).cast("long"))
-            .withColumn("__prio", F.lit(0))
         )
         rows = rows.select(*old.columns).unionByName(old)
     latest = keep_first(
         rows,
         RATES_KEY,
-        [F.col("__prio").desc(), F.col("delivered_at").desc(), F.col("delivery_id").desc()],
+        [F.col("delivered_at").desc(), F.col("delivery_id").desc_nulls_last()],
     )
     return latest.select(*RATES_COLUMNS)
 

@@ -14,12 +14,23 @@ retention job if needed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-z]+)?$")
+_VERSION = re.compile(r"^v=(\d+)(?:-([0-9a-z]+))?$")
+
+
+def batch_mark(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one stream checkpoint.
+
+    Batch numbers start again with every new checkpoint, so the checkpoint's
+    own id is part of the mark.
+    """
+    identity = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{hashlib.sha256(identity.encode()).hexdigest()[:16]}b{batch_id}x"
 
 
 class SnapshotStore:
@@ -74,13 +85,21 @@ class SnapshotStore:
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
+    def has(self, table: str, mark: str) -> bool:
+        """Whether a committed version was written with ``mark``."""
+        names = (path.rsplit("/", 1)[-1] for _, path, ok in self._scan(table) if ok)
+        return any((_VERSION.match(name)[2] or "").startswith(mark) for name in names)
+
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-              version: int | None = None) -> str:
-        """Write ``df`` as the next (or the given) version; return its path."""
+              version: int | None = None, mark: str = "") -> str:
+        """Write ``df`` as the next (or the given) version; return its path.
+
+        ``mark`` (digits and small letters) names what the version applied.
+        """
         v = self._next_version(table) if version is None else version
         # A retried write of the same version gets its own folder, so a
         # half-written attempt never blocks or mixes with the retry.
-        target = f"{self.root}/{table}/v={v:08d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.root}/{table}/v={v:08d}-{mark}{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -10,7 +10,7 @@ JSON objects may list their fields in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,12 @@ def _typed(c, dtype: T.DataType):
     return c
 
 
+def delivered_records(value: Column) -> Column:
+    """The records of a file's text; a file that does not parse stops the job."""
+    broken = F.raise_error(F.concat(F.lit("not a JSON array of records: "), F.col("_metadata.file_path")))
+    return F.coalesce(F.from_json(value, _AS_TEXT), broken)
+
+
 def read_feed_files(spark: SparkSession, path: str, id_pattern: str = DEFAULT_ID_PATTERN) -> DataFrame:
     """Rows of every delivery file under ``path`` (a folder or glob).
 
@@ -40,7 +46,7 @@ def read_feed_files(spark: SparkSession, path: str, id_pattern: str = DEFAULT_ID
     """
     files = spark.read.option("wholetext", True).text(path).select(
         F.regexp_extract(F.col("_metadata.file_name"), id_pattern, 1).cast("long").alias("delivery_id"),
-        F.from_json("value", _AS_TEXT).alias("records"),
+        delivered_records(F.col("value")).alias("records"),
     )
     rows = files.select("delivery_id", F.posexplode("records").alias("record_pos", "r"))
     return rows.select(

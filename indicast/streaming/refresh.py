@@ -5,9 +5,10 @@ Delivery files (JSON arrays) land in a folder.  A file stream with an
 checkpoint, oldest first, and each micro-batch applies its deliveries to the
 stored rates table with :func:`indicast.plans.rates.replay` (several
 deliveries in one batch are applied in delivered_at order).  Each batch
-writes table version ``batch_id + 1``; a batch replayed after a crash finds
-its version committed and does nothing, so re-running an applied delivery
-changes nothing.  A daily run chains rates, vaccinations and the global
+writes a table version marked with its checkpoint and number; a batch replayed
+after a crash finds its mark committed and does nothing.  A file that does not
+parse, or whose delivery the manifest does not list, stops the run before
+anything is recorded, so it is read again next time.  A daily run chains rates, vaccinations and the global
 table, retrying a failed step once after a delay.
 """
 
@@ -16,14 +17,15 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.plans import rates
 from indicast.schemas import FEED_FIELDS, RATES_SCHEMA
-from indicast.sinks.store import SnapshotStore
-from indicast.sources.feed_json import DEFAULT_ID_PATTERN, _AS_TEXT, _typed
+from indicast.sinks.store import SnapshotStore, batch_mark
+from indicast.sources.feed_json import DEFAULT_ID_PATTERN, _typed, delivered_records
 
 RATES_TABLE = "covid_19_rates"
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ log = logging.getLogger(__name__)
 def _parse_files(files: DataFrame, id_pattern: str) -> DataFrame:
     parsed = files.select(
         F.regexp_extract(F.col("_metadata.file_name"), id_pattern, 1).cast("long").alias("delivery_id"),
-        F.posexplode(F.from_json("value", _AS_TEXT)).alias("record_pos", "r"),
+        F.posexplode(delivered_records(F.col("value"))).alias("record_pos", "r"),
     )
     return parsed.select(
         "delivery_id",
@@ -41,21 +43,23 @@ def _parse_files(files: DataFrame, id_pattern: str) -> DataFrame:
     )
 
 
-def _apply_batch(store: SnapshotStore, manifest: DataFrame, after_batch: Callable[[int], None] | None,
+def _apply_batch(store: SnapshotStore, checkpoint: str, manifest: DataFrame, after_batch: Callable[[int], None] | None,
                  dedup_keys, normalize_full_keys: bool):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in store.versions(RATES_TABLE):
+        mark = batch_mark(store.spark, checkpoint, batch_id)
+        if store.has(RATES_TABLE, mark):
             return
         ids = batch.select("delivery_id").distinct()
+        if unlisted := ids.join(manifest, "delivery_id", "left_anti").take(5):
+            raise LookupError(f"deliveries missing from the manifest: {[r[0] for r in unlisted]}")
         batch_deliveries = manifest.join(ids, "delivery_id", "left_semi")
         empty = store.spark.createDataFrame([], RATES_SCHEMA)
         base = store.read_or(RATES_TABLE, empty)
         new_state = rates.replay(batch_deliveries, batch, base=base, dedup_keys=dedup_keys,
                                  normalize_full_keys=normalize_full_keys)
-        store.write(RATES_TABLE, new_state, version=version)
+        store.write(RATES_TABLE, new_state, mark=mark)
         if after_batch is not None:
-            after_batch(version)
+            after_batch(store.versions(RATES_TABLE)[-1])
     return apply
 
 
@@ -75,7 +79,7 @@ def run_rates_refresh(spark: SparkSession, landing: str, manifest: DataFrame, st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = _parse_files(reader.load(landing), id_pattern)
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _apply_batch(store, manifest.select(*rates.DELIVERY_COLUMNS), after_batch, dedup_keys, normalize_full_keys)
+        _apply_batch(store, checkpoint, manifest.select(*rates.DELIVERY_COLUMNS), after_batch, dedup_keys, normalize_full_keys)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()
@@ -125,7 +129,7 @@ def run_daily_refresh(spark: SparkSession, *, feed_landing: str, manifest: DataF
     store = SnapshotStore(spark, f"{root.rstrip('/')}/tables")
     checkpoints = f"{root.rstrip('/')}/checkpoints"
     shape_centroids = centroids(shapes)
-    stamp = global_table.DEFAULT_NOW if now is None else now
+    stamp = datetime.now() if now is None else now
 
     def refresh_global(_version: int | None = None) -> None:
         if not store.exists(RATES_TABLE):

@@ -20,7 +20,7 @@ from indicast.functions.text import location_prefix
 from indicast.operators.core import upsert
 from indicast.plans.vaccinations import convert_codes
 from indicast.schemas import VACCINATION_MEASURES
-from indicast.sinks.store import SnapshotStore
+from indicast.sinks.store import SnapshotStore, batch_mark
 
 ROLLUP_TABLE = "vaccination_rollup"
 
@@ -44,15 +44,15 @@ def running_rollup(rows: DataFrame) -> DataFrame:
     return v.groupBy("date", "prefix").agg(*[F.sum(m).alias(m) for m in VACCINATION_MEASURES])
 
 
-def _merge_into(store: SnapshotStore):
+def _merge_into(store: SnapshotStore, checkpoint: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in store.versions(ROLLUP_TABLE):
+        mark = batch_mark(store.spark, checkpoint, batch_id)
+        if store.has(ROLLUP_TABLE, mark):
             return
         empty = store.spark.createDataFrame([], _ROLLUP_SCHEMA)
         current = store.read_or(ROLLUP_TABLE, empty)
         merged = upsert(current, batch.select(*_ROLLUP_SCHEMA.fieldNames()), ["date", "prefix"], null_safe=True)
-        store.write(ROLLUP_TABLE, merged, version=version)
+        store.write(ROLLUP_TABLE, merged, mark=mark)
     return merge
 
 
@@ -71,7 +71,7 @@ def run_rollup(spark: SparkSession, source: str, store: SnapshotStore, checkpoin
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     agg = running_rollup(reader.load(source))
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_into(store)
+        _merge_into(store, checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from indicast import jobs
@@ -38,6 +39,42 @@ def test_rates_stream_restarts_and_equals_replay(spark, sf0001):
     assert got.exceptAll(want).count() == 0
 
 
+def test_refresh_after_a_full_load_and_with_a_new_checkpoint(spark, sf0001):
+    d, r = jobs.deliveries(spark, sf0001), jobs.records(spark, sf0001)
+    order = [x.delivery_id for x in d.orderBy("delivered_at", "delivery_id").collect()]
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="rates-"))
+    jobs.load_full_into(store, d, r)
+    want = rates.replay(d, r)
+    for late, ids in enumerate((order[2:], order[1:2])):     # the second run lands an older delivery
+        landing = tempfile.mkdtemp(prefix="landing-")
+        _land(r, landing, ids)
+        refresh.run_rates_refresh(spark, landing, d, store, f"{store.root}/_ckpt{late}").awaitTermination()
+    got = store.read("covid_19_rates")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_broken_and_unlisted_files_stop_the_run_and_are_read_again(spark, sf0001):
+    d, r = jobs.deliveries(spark, sf0001), jobs.records(spark, sf0001)
+    first = d.orderBy("delivered_at", "delivery_id").first().delivery_id
+    landing = tempfile.mkdtemp(prefix="landing-")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="rates-"))
+    run = lambda manifest: refresh.run_rates_refresh(spark, landing, manifest, store, f"{store.root}/_ckpt").awaitTermination()
+    _land(r, landing, [first])
+    with pytest.raises(Exception, match="missing from the manifest"):
+        run(d.where(F.col("delivery_id") != first))
+    path = os.path.join(landing, f"weekly_counts_{first}.json")
+    whole = open(path).read()
+    with open(path, "w") as f:
+        f.write(whole[:len(whole) // 2])                     # deliberately cut short
+    with pytest.raises(Exception, match="not a JSON array"):
+        run(d)
+    assert not store.exists("covid_19_rates")
+    with open(path, "w") as f:
+        f.write(whole)
+    run(d)
+    assert store.read("covid_19_rates").count() > 0
+
+
 def test_vaccination_stream_equals_batch(spark, sf0001):
     v, cm = jobs.vaccination_rows(spark, sf0001), jobs.code_map(spark, sf0001)
     landing = tempfile.mkdtemp(prefix="vlanding-")
@@ -81,6 +118,7 @@ def test_daily_refresh_matches_batch_pipeline(spark, sf0001):
     store = refresh.run_daily_refresh(
         spark, feed_landing=f"{feed_landing}", manifest=d, vaccination_landing=os.path.join(vacc_landing, "batch*"),
         profiles=prof, code_map=cm, shapes=shp, root=tempfile.mkdtemp(prefix="daily-"),
+        now=global_table.DEFAULT_NOW,
     )
     got = store.read(refresh.GLOBAL_TABLE)
     empty = spark.createDataFrame([], global_table.build(rates.replay(d, r), prof, vaccinations.prepare(v, cm), centroids(shp)).schema)
