@@ -93,8 +93,9 @@ def _sorted_shard(strings: list[bytes]) -> tuple[np.ndarray, ...]:
     ends = np.cumsum(sizes + 1)
     which = np.repeat(np.arange(len(strings)), sizes + 1)
     start = np.arange(len(which)) - np.repeat(ends - sizes - 1, sizes + 1)
-    keys = np.lib.stride_tricks.sliding_window_view(text, longest, axis=1)[which, start + STEP]
-    order = np.argsort(np.ascontiguousarray(keys).view(f"S{longest}").ravel(), kind="stable")
+    # no comparison looks further than WIDTH bytes
+    keys = np.lib.stride_tricks.sliding_window_view(text, WIDTH, axis=1)[which, start + STEP]
+    order = np.argsort(np.ascontiguousarray(keys).view(f"S{WIDTH}").ravel(), kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     symbol = np.lib.stride_tricks.sliding_window_view(text, STEP, axis=1)[which, start].copy().view(np.uint32).ravel()
