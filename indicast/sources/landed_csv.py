@@ -2,13 +2,16 @@
 
 Columns are selected by header, never by position (an explicit CSV schema
 binds by position), so files may order their columns freely and carry extra
-columns.  Everything is read as text and cast by name afterwards.  Plain CSV
+columns.  Spark takes one header for all files it reads together, so files are
+grouped by header first.  Everything is read as text and cast by name afterwards.  Plain CSV
 is splittable, so large files are read in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +19,40 @@ from pyspark.sql import functions as F
 from indicast.schemas import VACCINATION_MEASURES
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header together."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [[unquote(f) for f in g["files"]] for g in groups]
+
+
 def read_csv_by_header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read ``path`` (file, folder or glob) with a header and return
     ``columns`` ({name: spark type}) cast by name; empty fields are NULL."""
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+    parts = [typed_by_name(reader.csv(files), columns) for files in _files_by_header(spark, path) or [path]]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def stream_csv_by_header(spark: SparkSession, path: str, columns: Mapping[str, str],
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """As :func:`read_csv_by_header`, as a stream over landing files.
+
+    A stream has one schema: the header of the files that have landed when it
+    starts.  A file with another header stops it before the file counts as
+    processed, so no column is ever mistaken for another.
+    """
+    landed = spark.read.option("header", True).csv(path).schema
+    reader = spark.readStream.schema(landed).option("header", True).option("enforceSchema", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return typed_by_name(reader.csv(path), columns)
+
+
+def typed_by_name(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``columns`` of a table of texts, cast."""
     out = []
     for name, dtype in columns.items():
         c = F.col(f"`{name}`")

@@ -111,7 +111,7 @@ GLOBAL_TABLE = "cumulative_number_for_14_days_of_covid_19_cases_per_100000"
 
 def run_daily_refresh(spark: SparkSession, *, feed_landing: str, manifest: DataFrame, vaccination_landing: str,
                       profiles: DataFrame, code_map: DataFrame, shapes: DataFrame, root: str,
-                      now=None, refresh_global_each_batch: bool = True, retries: int = 1,
+                      vaccination_format: str = "parquet", now=None, refresh_global_each_batch: bool = True, retries: int = 1,
                       delay_seconds: float = 300.0, sleep: Callable[[float], None] = time.sleep) -> SnapshotStore:
     """The daily run from one entry point: rates, then vaccinations, then the
     global table; each step retried once after five minutes by default.
@@ -119,7 +119,8 @@ def run_daily_refresh(spark: SparkSession, *, feed_landing: str, manifest: DataF
     Tables live below ``<root>/tables`` and stream checkpoints below
     ``<root>/checkpoints``; rerunning picks up only files not yet applied.
     With ``refresh_global_each_batch`` the global table is also refreshed
-    after every applied rates batch.  Returns the table store.
+    after every applied rates batch.  ``vaccination_format`` is ``parquet`` or
+    ``csv``.  Returns the table store.
     """
     from indicast.plans import global_table
     from indicast.plans.countries import centroids
@@ -146,7 +147,7 @@ def run_daily_refresh(spark: SparkSession, *, feed_landing: str, manifest: DataF
             after_batch=refresh_global if refresh_global_each_batch else None,
         ).awaitTermination()),
         ("vaccinations", lambda: vstream.run_rollup(
-            spark, vaccination_landing, store, f"{checkpoints}/vaccinations"
+            spark, vaccination_landing, store, f"{checkpoints}/vaccinations", vaccination_format
         ).awaitTermination()),
         ("global table", refresh_global),
     ]

@@ -21,6 +21,7 @@ from indicast.operators.core import upsert
 from indicast.plans.vaccinations import convert_codes
 from indicast.schemas import VACCINATION_MEASURES
 from indicast.sinks.store import SnapshotStore, batch_mark
+from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, stream_csv_by_header
 
 ROLLUP_TABLE = "vaccination_rollup"
 
@@ -64,12 +65,14 @@ def run_rollup(spark: SparkSession, source: str, store: SnapshotStore, checkpoin
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running.  Returns the ``StreamingQuery``.
     """
-    reader = spark.readStream.schema(VACCINATION_ROW_SCHEMA).format(source_format)
     if source_format == "csv":
-        reader = reader.option("header", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    agg = running_rollup(reader.load(source))
+        rows = stream_csv_by_header(spark, source, VACCINATION_CSV_COLUMNS, max_files_per_trigger)
+    else:
+        reader = spark.readStream.schema(VACCINATION_ROW_SCHEMA).format(source_format)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.load(source)
+    agg = running_rollup(rows)
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _merge_into(store, checkpoint)
     )

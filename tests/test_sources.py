@@ -15,7 +15,7 @@ from indicast.sinks.typed_table import store_typed
 from indicast.sources.feed_json import read_feed_files
 from indicast.sources.geojson import read_geojson_shapes
 from indicast.sources.jdbc import read_jdbc, read_jdbc_ranges
-from indicast.sources.landed_csv import read_vaccination_csv
+from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, read_vaccination_csv
 from indicast.sources.zipped_csv import read_zipped_csv
 
 
@@ -61,6 +61,17 @@ def test_vaccination_csv_by_header(spark, folder):
     assert rows[1].date == "2021/03/15" and rows[2].date is None
 
 
+def test_vaccination_csv_files_with_their_own_column_order(spark, folder):
+    measures = [c for c in VACCINATION_CSV_COLUMNS if c not in ("date", "location_key")]
+    for name, order in (("a.csv", measures), ("b c.csv", measures[::-1])):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(",".join(["date", *order, "location_key"]) + "\n")
+            fh.write(",".join(["2021-01-01", *[str(measures.index(m)) for m in order], name[0].upper()]) + "\n")
+    rows = read_vaccination_csv(spark, folder).collect()
+    assert sorted(r.location_key for r in rows) == ["A", "B"]
+    assert all([r[m] for m in measures] == list(range(6)) for r in rows)
+
+
 def test_zipped_csv_keeps_text_exactly(spark, folder):
     buf = io.StringIO()
     buf.write('country,region,population,gdp_per_capita,density\n')
