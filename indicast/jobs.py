@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.plans import countries, feed_audit, global_table, rates, reports, vaccinations
-from indicast.schemas import RATES_SCHEMA
+from indicast.schemas import GLOBAL_SCHEMA, RATES_SCHEMA
 from indicast.session import run_dir
 from indicast.sinks.jdbc import replace_jdbc_table
 from indicast.sinks.reconcile import reconcile, write_verified
@@ -80,9 +80,10 @@ def load_full_into(store: SnapshotStore, d: DataFrame, r: DataFrame, delivery_id
     return store.spark.read.parquet(_write_checked(store, table, loaded))
 
 
-def ingest_rates_full(spark: SparkSession, folder: str, delivery_id=None, now=None) -> DataFrame:
-    """Replace the rates table with the initial full delivery."""
-    return load_full_into(_store(spark, "ingest_rates_full"), deliveries(spark, folder), records(spark, folder),
+def ingest_rates_full(spark: SparkSession, folder: str, delivery_id=None, now=None,
+                      store: SnapshotStore | None = None) -> DataFrame:
+    """Replace the rates table of ``store`` with the initial full delivery."""
+    return load_full_into(store or _store(spark, "ingest_rates_full"), deliveries(spark, folder), records(spark, folder),
                           delivery_id, now)
 
 
@@ -237,16 +238,18 @@ def global_rows(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW)
     return global_table.build(*_global_inputs(spark, folder), now=now)
 
 
-def store_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW) -> str:
+def store_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW,
+                       store: SnapshotStore | None = None) -> str:
     """Build the global table, write it as a new stored version, verify the
     read-back, and return the committed folder."""
-    store = _store(spark, "build_global_table")
+    store = store or _store(spark, "build_global_table")
     return _write_checked(store, GLOBAL_TABLE, global_rows(spark, folder, now))
 
 
-def build_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW) -> DataFrame:
-    """Build the global table, replace the stored one and verify the read-back."""
-    return spark.read.parquet(store_global_table(spark, folder, now))
+def build_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW,
+                       store: SnapshotStore | None = None) -> DataFrame:
+    """Build the global table, replace the one in ``store`` and verify the read-back."""
+    return spark.read.parquet(store_global_table(spark, folder, now, store))
 
 
 def update_global_table(spark: SparkSession, folder: str, now=global_table.DEFAULT_NOW,
@@ -254,7 +257,7 @@ def update_global_table(spark: SparkSession, folder: str, now=global_table.DEFAU
     """Refresh and upsert the global table into its stored version (empty
     when none exists), writing a new version; never deletes rows."""
     store = store or _store(spark, "update_global_table")
-    empty = spark.createDataFrame([], global_rows(spark, folder).schema)
+    empty = spark.createDataFrame([], GLOBAL_SCHEMA)
     stored = store.read_or(GLOBAL_TABLE, empty)
     new_state = global_table.update(stored, *_global_inputs(spark, folder), now=now)
     path = store.write(GLOBAL_TABLE, new_state)

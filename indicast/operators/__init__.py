@@ -1,30 +1,24 @@
 """Reusable DataFrame operators: fills, keep-first dedup, keyed upsert,
-sized broadcast joins, grouped maxima, ratios and ranked limits."""
+grouped maxima, ratios and ranked limits."""
 
 from indicast.operators.core import (
-    bounded_broadcast,
     fill_nulls,
     keep_first,
     upsert,
-    null_safe_equal_all,
     group_max,
     ratio_of_sums,
     count_having,
     top_k,
     bottom_k,
-    duplicate_keys,
 )
 
 __all__ = [
-    "bounded_broadcast",
     "fill_nulls",
     "keep_first",
     "upsert",
-    "null_safe_equal_all",
     "group_max",
     "ratio_of_sums",
     "count_having",
     "top_k",
     "bottom_k",
-    "duplicate_keys",
 ]

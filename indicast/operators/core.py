@@ -11,21 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every executor by bounded_broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows``.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded.  A larger side is returned unmarked, so
-    the join falls back to a shuffled join (which AQE may still convert).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULL (and NaN in floating columns) per column.
@@ -65,44 +50,23 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe:
     with a NULL key part is never replaced (and, as in a unique index, NULL
     key parts never conflict).  With ``reject_duplicates`` a batch holding a
     key twice fails the job when it runs (``raise_error``), rather than
-    letting an arbitrary copy win; the check shares the shuffle on ``keys``.
+    letting an arbitrary copy win.
+
+    Both sides are read once and shuffled once, on ``keys``.
     """
-    if reject_duplicates:
-        batch = _reject_duplicate_keys(batch, keys, null_safe)
-    t = target.alias("t")
-    b = batch.select(*keys).alias("b")
-    cond = None
-    for k in keys:
-        part = F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) if null_safe else F.col(f"t.{k}") == F.col(f"b.{k}")
-        cond = part if cond is None else cond & part
-    kept = t.join(b, cond, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def _reject_duplicate_keys(batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    counted = batch.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    both = target.withColumn("__new", F.lit(0)).unionByName(
+        batch.select(*target.columns).withColumn("__new", F.lit(1)))
+    both = both.withColumn("__arrived", F.sum("__new").over(Window.partitionBy(*keys)))
+    new = F.col("__new") == 1
     comparable = F.lit(True)
     if not null_safe:
         for k in keys:
             comparable = comparable & F.col(k).isNotNull()
-    dup = comparable & (F.col("__n") > 1)
-    message = F.concat(F.lit("upsert batch repeats key "), F.to_json(F.struct(*keys)))
-    return counted.where(
-        F.when(dup, F.raise_error(message)).otherwise(F.lit(True))
-    ).drop("__n")
-
-
-def null_safe_equal_all(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """True when every pair is equal, NULL equal to NULL."""
-    out = F.lit(True)
-    for a, b in zip(left, right):
-        out = out & a.eqNullSafe(b)
-    return out
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys (NULL as a value) held by more than one row, with their counts."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
+    stays = new | ~comparable | (F.col("__arrived") == 0)
+    if reject_duplicates:
+        message = F.concat(F.lit("upsert batch repeats key "), F.to_json(F.struct(*keys)))
+        stays = F.when(new & comparable & (F.col("__arrived") > 1), F.raise_error(message)).otherwise(stays)
+    return both.where(stays).drop("__new", "__arrived")
 
 
 def group_max(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

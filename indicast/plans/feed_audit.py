@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicast.functions.weeks import is_valid_year_week, year_week_to_date
-from indicast.operators.core import bounded_broadcast, keep_first
+from indicast.operators.core import keep_first
 from indicast.plans.rates import FULL_LOAD_SQL
 from indicast.schemas import FEED_COLUMNS, ROLLUP_COUNTRY
 
@@ -20,7 +20,7 @@ FEED_KEY = ["country_code", "year_week", "indicator"]
 
 
 def _records_in_order(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    d = bounded_broadcast(deliveries.select("delivery_id", "delivered_at"))
+    d = deliveries.select("delivery_id", "delivered_at")
     return records.where(is_valid_year_week("year_week")).join(d, "delivery_id")
 
 

@@ -6,10 +6,9 @@ vaccination totals by (country_code, date), and the country centroid by
 code.  Repeated right-side keys multiply rows and unmatched rows get NULLs;
 nothing checks cardinality, which :mod:`indicast.plans.reports` audits.
 
-The attribute file and the shapes are fixed-size lookups and are broadcast
-after a size check.  The vaccination roll-up is bounded by countries x days
-(it is aggregated before the join), and Spark picks its join strategy at run
-time from the actual sizes.
+The attribute file and the shapes are fixed-size lookups, and the vaccination
+roll-up is bounded by countries x days (it is aggregated before the join).
+Spark picks each join strategy from the actual sizes.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.functions.text import strip_unicode
-from indicast.operators.core import bounded_broadcast, fill_nulls, keep_first, upsert
+from indicast.operators.core import fill_nulls, keep_first, upsert
 from indicast.plans.countries import profiles_for_join
 from indicast.schemas import (
     GLOBAL_COLUMNS,
@@ -43,13 +42,11 @@ def enrich(rates: DataFrame, profiles: DataFrame, vaccinations: DataFrame, centr
     r = rates.withColumn("country", strip_unicode("country")).withColumn(
         "country_code", strip_unicode("country_code")
     )
-    p = bounded_broadcast(profiles_for_join(profiles))
+    p = profiles_for_join(profiles)
     j = r.join(p, r["country"].eqNullSafe(p["__country_key"]), "left").drop("__country_key")
     v = vaccinations.select("country_code", "date", *VACCINATION_MEASURES)
     j = j.join(v, ["country_code", "date"], "left")
-    c = bounded_broadcast(
-        centroids.select(F.col("iso_a3").alias("__iso"), "country_long", "country_lat")
-    )
+    c = centroids.select(F.col("iso_a3").alias("__iso"), "country_long", "country_lat")
     j = j.join(c, j["country_code"] == c["__iso"], "left").drop("__iso")
     return j.withColumnRenamed("updated_at", "rates_updated_at")
 
@@ -89,8 +86,9 @@ def publish_view(spark: SparkSession, table_path: str, view: str = DEFAULT_VIEW)
     """Create or replace the (lower-case) view over a completed table version.
 
     The view is repointed only after the new version is fully written, so a
-    reader sees either the old rows or the new ones.
+    reader sees either the old rows or the new ones.  It lives in the catalog,
+    so every session reads it; with a metastore it outlives the application.
     """
     name = view.lower()
-    spark.read.parquet(table_path).createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{table_path}`")
     return spark.table(name)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicast.functions.weeks import is_valid_year_week, year_week_to_date
-from indicast.operators.core import bounded_broadcast, keep_first, upsert
+from indicast.operators.core import keep_first, upsert
 from indicast.schemas import FEED_COLUMNS, RATES_COLUMNS, RATES_KEY
 
 DELIVERY_COLUMNS = ["delivery_id", "kind", "delivered_at"]
@@ -118,7 +118,7 @@ def effective_deliveries(deliveries: DataFrame, as_of=None) -> DataFrame:
 def _with_delivery(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     # The delivery manifest grows with the number of files, not records; it
     # is broadcast only when provably small, else Spark shuffles both sides.
-    return records.join(bounded_broadcast(deliveries.select(*DELIVERY_COLUMNS)), "delivery_id")
+    return records.join(deliveries.select(*DELIVERY_COLUMNS), "delivery_id")
 
 
 def replay(
@@ -211,12 +211,12 @@ def _zero_if_null(name: str) -> Column:
 def delivery_epochs(deliveries: DataFrame) -> DataFrame:
     """Per delivery, the order of the last full delivery at or before it.
 
-    Full extracts are rare (typically one), so they are broadcast after a
-    size check and matched with a range condition.
+    Full extracts are rare (typically one), so they are matched with a range
+    condition.
     """
     d = deliveries.select(*DELIVERY_COLUMNS).withColumn("__ord", delivery_order())
     fulls = d.where(F.col("kind") == "full").select(F.col("__ord").alias("__full"))
-    j = d.join(bounded_broadcast(fulls, 10_000), F.col("__full") <= F.col("__ord"), "left")
+    j = d.join(fulls, F.col("__full") <= F.col("__ord"), "left")
     return j.groupBy("delivery_id").agg(F.max("__full").alias("epoch"))
 
 
@@ -238,8 +238,7 @@ def change_counts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     )
     cleaned = clean_records(joined).repartition("country_code", "date")
     survivors = first_per_delivery(cleaned, DEFAULT_DEDUP_KEYS)
-    loaded = cleaned.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("loaded"))
-    survivors = survivors.join(bounded_broadcast(epochs), "delivery_id")
+    survivors = survivors.join(epochs, "delivery_id")
     compared = [c for c in RATES_COLUMNS if c != "updated_at"]
     w = Window.partitionBy(*RATES_KEY).orderBy(F.col("delivered_at"), F.col("delivery_id"))
     prev = F.lag(F.struct(F.col("epoch").alias("epoch"), F.struct(*compared).alias("v"))).over(w)
@@ -265,13 +264,12 @@ def change_counts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     return (
         d.select("delivery_id")
         .join(per_delivery, "delivery_id", "left")
-        .join(loaded, "delivery_id", "left")
         .join(outcomes, "delivery_id", "left")
         .select(
             "delivery_id",
             _zero_if_null("records").alias("records"),
             _zero_if_null("quarantined").alias("quarantined"),
-            (_zero_if_null("loaded") - _zero_if_null("kept")).alias("deduplicated"),
+            (_zero_if_null("records") - _zero_if_null("quarantined") - _zero_if_null("kept")).alias("deduplicated"),
             _zero_if_null("inserted").alias("inserted"),
             _zero_if_null("updated").alias("updated"),
             _zero_if_null("unchanged").alias("unchanged"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicast.functions.text import strip_unicode
-from indicast.operators.core import bounded_broadcast, count_having, group_max, ratio_of_sums, top_k, bottom_k
+from indicast.operators.core import count_having, group_max, ratio_of_sums, top_k, bottom_k
 from indicast.schemas import GLOBAL_COLUMNS, ROLLUP_COUNTRY
 
 DEFAULT_CUTOFF = _dt.date(2020, 7, 31)
@@ -138,7 +138,7 @@ def unmatched_countries(rates: DataFrame, profiles: DataFrame) -> DataFrame:
     """Stripped feed country names with no stripped attribute-file name
     (case-sensitive; NULL matches NULL), with their row counts."""
     names = rates.groupBy(strip_unicode("country").alias("country")).agg(F.count(F.lit(1)).alias("rows"))
-    known = bounded_broadcast(profiles.select(strip_unicode("country").alias("__k")).distinct())
+    known = profiles.select(strip_unicode("country").alias("__k")).distinct()
     return names.join(known, names["country"].eqNullSafe(known["__k"]), "left_anti")
 
 
@@ -150,7 +150,7 @@ def missing_shapes(rates: DataFrame, shapes: DataFrame) -> DataFrame:
         .groupBy("country_code")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    iso = bounded_broadcast(shapes.select(F.col("iso_a3").alias("__iso")).distinct())
+    iso = shapes.select(F.col("iso_a3").alias("__iso")).distinct()
     return codes.join(iso, codes["country_code"] == iso["__iso"], "left_anti")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from indicast.functions.dates import parse_iso_date
 from indicast.functions.text import location_level, location_prefix, strip_unicode
-from indicast.operators.core import bounded_broadcast
 from indicast.schemas import VACCINATION_COLUMNS, VACCINATION_MEASURES
 
 NOT_FOUND = "not found"
@@ -31,7 +30,7 @@ def convert_codes(df: DataFrame, code_map: DataFrame, prefix_col: str = "prefix"
     """Add ``country_code``: the iso3 whose iso2 equals the prefix exactly,
     else ``'not found'``; surrounding white space removed.  The code map is a
     fixed-size lookup, broadcast after a size check."""
-    cm = bounded_broadcast(code_map.select(F.col("iso2").alias("__iso2"), F.col("iso3").alias("__iso3")))
+    cm = code_map.select(F.col("iso2").alias("__iso2"), F.col("iso3").alias("__iso3"))
     joined = df.join(cm, F.col(prefix_col) == F.col("__iso2"), "left")
     code = strip_unicode(F.coalesce(F.col("__iso3"), F.lit(NOT_FOUND)))
     return joined.withColumn("country_code", code).drop("__iso2", "__iso3")
@@ -142,7 +141,7 @@ def unmapped_prefixes(rows: DataFrame, code_map: DataFrame) -> DataFrame:
     per_prefix = per_key.groupBy("prefix").agg(
         F.sum("n").alias("rows"), F.count("location_key").alias("locations")
     )
-    cm = bounded_broadcast(code_map.select(F.col("iso2")))
+    cm = code_map.select(F.col("iso2"))
     return per_prefix.join(cm, F.col("prefix") == F.col("iso2"), "left_anti").select(
         "prefix", F.col("rows").cast("long"), F.col("locations").cast("long")
     )
@@ -187,7 +186,7 @@ def coverage_latest(rows: DataFrame, code_map: DataFrame, rates: DataFrame) -> D
     latest = v.groupBy("location_key").agg(
         F.max(F.struct(F.col("vdate").alias("d"), F.col("cumulative_persons_fully_vaccinated").alias("v"))).alias("m")
     )
-    cm = bounded_broadcast(code_map.select(F.col("iso2").alias("location_key"), F.col("iso3").alias("country_code")))
+    cm = code_map.select(F.col("iso2").alias("location_key"), F.col("iso3").alias("country_code"))
     latest = latest.join(cm, "location_key")
     pop = rates.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(
         F.max(F.struct(F.col("date").alias("d"), F.col("population").alias("p"))).alias("pm")

@@ -65,8 +65,6 @@ PROFILE_COLUMNS = [
     "crops_pct", "other_pct", "climate", "birthrate", "deathrate",
     "agriculture", "industry", "service",
 ]
-PROFILE_LONG_COLUMNS = ["population", "area_sq_mi"]
-PROFILE_DOUBLE_COLUMNS = ["gdp_per_capita"]
 
 # Attribute file header -> global table column (the global table keeps the
 # spelling ``gpd_per_capita``).
@@ -139,14 +137,7 @@ GLOBAL_SCHEMA = T.StructType(
 )
 GLOBAL_KEY = RATES_KEY
 
-# Daily fill profiles: NULL -> 0 for numeric columns, NULL -> '' for text.
-RATES_DAILY_FILL = {
-    "country": "", "country_code": "", "continent": "", "indicator": "",
-    "year_week": "", "source": "",
-    "population": 0, "weekly_count": 0.0, "cumulative_count": 0.0, "rate_14_day": 0.0,
-}
-RATES_FULL_FILL = {"weekly_count": 0.0, "cumulative_count": 0.0}
-
+# Daily fill: NULL -> 0 for numeric columns, NULL -> '' for text.
 GLOBAL_NUMERIC_FILL = [
     "population", "weekly_count", "cumulative_count", "rate_14_day",
     "area_in_sqr_mi", "gpd_per_capita",

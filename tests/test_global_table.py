@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from indicast import jobs
 from indicast.plans import global_table, reports
 from indicast.plans.countries import centroids
 from indicast.schemas import GLOBAL_COLUMNS, PROFILE_COLUMNS, RATES_SCHEMA, SHAPES_SCHEMA, VACCINATION_MEASURES
+from indicast.sinks.store import SnapshotStore
 
 NOW = dt.datetime(2024, 1, 1)
 D = dt.date(2020, 7, 29)
@@ -72,3 +74,30 @@ def test_update_fills_dedups_and_never_deletes(spark):
     assert again.count() == 5
     dups = reports.duplicates(global_table.build(*args, NOW)).collect()
     assert [(r.country_code, r["count"]) for r in dups] == [("BBB", 2)]
+
+
+def test_fill_profile_counts_nulls_empties_and_zeros(spark):
+    built = global_table.build(rates_rows(spark), profiles(spark), vacc(spark), shapes(spark), NOW)
+    found = {r.column_name: (r.nulls, r.empties, r.zeros) for r in reports.fill_profile(
+        built.withColumn("continent", F.when(F.col("country") == "Alpha", "").otherwise(F.col("continent")))
+        .withColumn("weekly_count", F.when(F.col("country") == "Beta", 0).otherwise(F.col("weekly_count")))).collect()}
+    assert list(found) == GLOBAL_COLUMNS
+    assert found["country"] == (1, 0, 0) and found["note"] == (5, 0, 0)
+    assert found["continent"] == (0, 1, 0) and found["weekly_count"] == (0, 0, 2)
+    assert found["new_persons_vaccinated"] == (4, 0, 0)
+
+
+def test_view_is_repointed_for_every_session(spark, tmp_path):
+    for n in (2, 3):
+        spark.range(n).write.parquet(f"{tmp_path}/{n}")
+        global_table.publish_view(spark, f"{tmp_path}/{n}", "Test_Global_View")
+        assert spark.newSession().table("test_global_view").count() == n
+    spark.sql("DROP VIEW test_global_view")
+
+
+def test_second_load_replaces_the_stored_tables(spark, sf0001, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    for load, table in ((jobs.ingest_rates_full, jobs.RATES_TABLE), (jobs.build_global_table, jobs.GLOBAL_TABLE)):
+        first = load(spark, sf0001, store=store).count()
+        assert load(spark, sf0001, store=store).count() == first == store.read(table).count()
+        assert store.versions(table) == [1, 2]

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from indicast import jobs
+from indicast.plans import rates
 
 
 def plan(df) -> str:
@@ -48,3 +49,10 @@ def test_scans_are_pruned(spark, sf001):
     text = plan(jobs.unmapped_locations(spark, sf001))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema") and "location_key" in line][0]
     assert "new_persons_vaccinated" not in read
+
+
+def test_upsert_reads_the_batch_once(spark, sf0001, tmp_path):
+    jobs.ingest_rates_full(spark, sf0001).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    text = plan(rates.apply_daily(stored, jobs.deliveries(spark, sf0001), jobs.records(spark, sf0001)))
+    assert text.count("rate_records.parquet") == 1
