@@ -8,9 +8,9 @@ is too large a part of them.
 Each line emits hashed variants: the line with a hole at each word and at each
 gap.  Lines within one edit share a variant, and lines that share a variant are
 within one edit, so each needs to meet only the earliest line of the variant;
-the words are then compared.  Before that, lines that share neither their first
-nor their last half with another one are left out, because an edit leaves one
-half as it was.
+the words are then compared.  An edit leaves the first or the last half of a
+line as it was.  So holes in one half are needed only where another line shares
+the other half, and lines that share neither half are left out.
 
 Lines end at a line feed; words are separated by blanks.  Null texts have
 no lines.  Rows that repeat a document id are one document.
@@ -54,7 +54,10 @@ def _both_ways(words: Column, use) -> Column:
 
 
 def half_keys(hashes: Column) -> Column:
-    """Keys of which lines within one edit share at least one."""
+    """Keys of which lines within one edit share at least one.
+
+    Keys of first halves are at even places, those of last halves at odd ones.
+    """
     def keys(k: Column) -> list[Column]:
         return [F.xxhash64(F.lit("first"), F.slice(hashes, F.lit(1), k)), F.xxhash64(F.lit("last"), F.slice(hashes, -k, k))]
 
@@ -62,12 +65,16 @@ def half_keys(hashes: Column) -> Column:
     return F.when(F.size(hashes) % 2 == 0, F.array(*keys(half))).otherwise(F.array(*keys(half), *keys(half + 1)))
 
 
-def variants(words: Column) -> Column:
-    """The line with a hole at each word and at each gap, hashed."""
+def variants(words: Column, first_shared: Column, last_shared: Column) -> Column:
+    """The line with a hole at each word and at each gap, hashed.
+
+    Holes in the last half need a shared first half, and the other way round.
+    """
     def holes(first, last, n: Column) -> Column:
-        at = F.sequence(F.lit(0), n)
+        at = F.filter(F.sequence(F.lit(0), n), lambda i: (
+            first_shared & (i >= F.floor(n / 2))) | (last_shared & (i <= F.ceil(n / 2))))
         gaps = F.transform(at, lambda i: F.xxhash64(i, first(i), last(n - i)))
-        cuts = F.transform(F.slice(at, 1, n), lambda i: F.xxhash64(i, first(i), last(n - 1 - i)))
+        cuts = F.transform(F.filter(at, lambda i: i < n), lambda i: F.xxhash64(i, first(i), last(n - 1 - i)))
         return F.array_distinct(F.concat(gaps, cuts))
 
     return _both_ways(words, holes)
@@ -92,16 +99,19 @@ def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     distinct = slim.groupBy("whole").agg(F.min(place).alias("first"))
 
     # lines that share a half with another line, as they first occur
-    halves = slim.select("whole", F.explode("halves").alias("half")).distinct()
+    halves = slim.select("whole", F.posexplode("halves").alias("side", "half")).withColumn(
+        "side", F.col("side") % 2).distinct()
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    close = halves.join(shared, "half").select("whole").distinct()
-    firsts = distinct.join(close, "whole").select("first.doc_id", "first.line", "whole")
+    close = halves.join(shared, "half").groupBy("whole").agg(
+        F.max(F.col("side") == 0).alias("first_shared"), F.max(F.col("side") == 1).alias("last_shared"))
+    firsts = distinct.join(close, "whole").select("first.doc_id", "first.line", "whole", "first_shared", "last_shared")
     chosen = stored(lines.join(firsts, ["doc_id", "line"]).select(
-        "whole", place.alias("place"), _words(F.col("text")).alias("words")), "close-lines")
+        "whole", place.alias("place"), "first_shared", "last_shared", _words(F.col("text")).alias("words")), "close-lines")
 
-    holes = chosen.select("whole", "place", F.explode(variants(F.col("words"))).alias("variant"))
+    holes = chosen.select("whole", "place", F.explode(
+        variants(F.col("words"), F.col("first_shared"), F.col("last_shared"))).alias("variant"))
     earliest = holes.groupBy("variant").agg(F.min(F.struct("place", "whole")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = holes.join(earliest, "variant").where("e.place < place").groupBy("whole").agg(F.min("e").alias("e"))
+    pairs = holes.select("whole", "variant").join(earliest, "variant").where("e.whole <> whole").groupBy("whole").agg(F.min("e").alias("e"))
     other = chosen.select(F.col("whole").alias("other"), F.col("words").alias("other_words"))
     near = (pairs.select("whole", F.col("e.whole").alias("other")).join(chosen, "whole").join(other, "other")
             .where(within_one_edit(F.col("words"), F.col("other_words"))).select("whole").distinct())
