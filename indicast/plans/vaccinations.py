@@ -29,7 +29,7 @@ def _sums(measures=VACCINATION_MEASURES, keep_nulls: bool = False):
 def convert_codes(df: DataFrame, code_map: DataFrame, prefix_col: str = "prefix") -> DataFrame:
     """Add ``country_code``: the iso3 whose iso2 equals the prefix exactly,
     else ``'not found'``; surrounding white space removed.  The code map is a
-    fixed-size lookup, broadcast after a size check."""
+    fixed-size lookup."""
     cm = code_map.select(F.col("iso2").alias("__iso2"), F.col("iso3").alias("__iso3"))
     joined = df.join(cm, F.col(prefix_col) == F.col("__iso2"), "left")
     code = strip_unicode(F.coalesce(F.col("__iso3"), F.lit(NOT_FOUND)))
