@@ -35,6 +35,16 @@ CELLS = 256
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, for a tokenizer that ignores case and white space.
+
+    Special tokens such as ``<|endoftext|>`` count in lower case only, so texts
+    that may hold one keep their case.
+    """
+    lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    return pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
+
+
 def token_pieces(docs: DataFrame, doc_id: Column, text: Column, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: the pieces of each text."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -43,9 +53,7 @@ def token_pieces(docs: DataFrame, doc_id: Column, text: Column, tokenizer_file:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(Words(shared.value))
         for batch in batches:
-            # white space only separates, so line ends may become blanks
-            plain = pc.replace_substring(pc.ascii_lower(batch.column(1)), "\n", " ")
-            split = pa.RecordBatch.from_arrays([batch.column(0), pc.split_pattern(plain, " ")], ["doc_id", "words"])
+            split = pa.RecordBatch.from_arrays([batch.column(0), split_words(batch.column(1))], ["doc_id", "words"])
             for part in slices(split, 1):
                 words = part.column(1)
                 ids, sizes = table.encode(words.flatten(), np.diff(words.offsets.to_numpy()))

@@ -26,7 +26,7 @@ def texts() -> list[str | None]:
     words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 8))) for _ in range(400)]
     made = ["\n".join(" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(rng.randint(1, 6))) for _ in range(60)]
     near = [t.replace(" ", " x ", 1) for t in made[:10]]
-    odd = [None, "", " ", "a  b\n c", " lead", "tail  ", "x <|endoftext|> y", "日本 語 🎉 á b ΑΣ İ ß ſ", "it's  'll\x1c x \x85 y",
+    odd = [None, "", " ", "a  b\n c", " lead", "tail  ", "x <|endoftext|> y", "X <|ENDOFTEXT|> Y", "日本 語 🎉 á b ΑΣ İ ß ſ", "it's  'll\x1c x \x85 y",
            "\t\n", "ab" * 400, "We'll I'M x2y 12 ²½ ªº µ", "a\r\n b", "long " * 3000]
     return made + made[:8] + near + odd
 
