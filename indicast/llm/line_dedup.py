@@ -108,10 +108,13 @@ def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     chosen = stored(lines.join(firsts, ["doc_id", "line"]).select(
         "whole", place.alias("place"), "first_shared", "last_shared", _words(F.col("text")).alias("words")), "close-lines")
 
-    holes = chosen.select("whole", "place", F.explode(
+    # most holes belong to one line only, so no more than their hashes is shuffled to find the others
+    holes = chosen.select("whole", F.explode(
         variants(F.col("words"), F.col("first_shared"), F.col("last_shared"))).alias("variant"))
-    earliest = holes.groupBy("variant").agg(F.min(F.struct("place", "whole")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = holes.select("whole", "variant").join(earliest, "variant").where("e.whole <> whole").groupBy("whole").agg(F.min("e").alias("e"))
+    common = stored(holes.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("variant"), "common-variants")
+    meeting = stored(holes.join(common, "variant").join(chosen.select("whole", "place"), "whole"), "meeting-lines")
+    earliest = stored(meeting.groupBy("variant").agg(F.min(F.struct("place", "whole")).alias("e")), "earliest-lines")
+    pairs = meeting.select("whole", "variant").join(earliest, "variant").where("e.whole <> whole").groupBy("whole").agg(F.min("e").alias("e"))
     other = chosen.select(F.col("whole").alias("other"), F.col("words").alias("other_words"))
     near = (pairs.select("whole", F.col("e.whole").alias("other")).join(chosen, "whole").join(other, "other")
             .where(within_one_edit(F.col("words"), F.col("other_words"))).select("whole").distinct())
