@@ -96,14 +96,15 @@ def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     slim = stored(lines.select("doc_id", "line", keyed.alias("k")), "lines").where("k is not null").select(
         "doc_id", "line", "k.whole", "k.halves")
     place = F.struct("doc_id", "line")
-    distinct = slim.groupBy("whole").agg(F.min(place).alias("first"))
+    earliest_line = slim.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "halves")).alias("e"))
+    texts = stored(earliest_line.select("whole", F.struct("e.doc_id", "e.line").alias("first"), "e.halves"), "distinct-lines")
+    distinct = texts.select("whole", "first")
 
     # lines that share a half with another line, as they first occur
-    halves = slim.select("whole", F.posexplode("halves").alias("side", "half")).withColumn(
-        "side", F.col("side") % 2).distinct()
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    halves = texts.select("whole", F.posexplode("halves").alias("side", "half"))
+    shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "shared-halves")
     close = halves.join(shared, "half").groupBy("whole").agg(
-        F.max(F.col("side") == 0).alias("first_shared"), F.max(F.col("side") == 1).alias("last_shared"))
+        F.max(F.col("side") % 2 == 0).alias("first_shared"), F.max(F.col("side") % 2 == 1).alias("last_shared"))
     firsts = distinct.join(close, "whole").select("first.doc_id", "first.line", "whole", "first_shared", "last_shared")
     chosen = stored(lines.join(firsts, ["doc_id", "line"]).select(
         "whole", place.alias("place"), "first_shared", "last_shared", _words(F.col("text")).alias("words")), "close-lines")
