@@ -2,10 +2,10 @@
 
 A line is removed when an earlier line (by document id, then line number) is
 equal or at most one word edit away: one word replaced, inserted or left out.
-Lines with fewer than MIN_WORDS words stay: they repeat by chance, and one word
-is too large a part of them.
+Lines with fewer than MIN_WORDS words are removed only when an earlier line is
+equal: one word is too large a part of them.  Blank lines stay.
 
-Each line emits hashed variants: the line with a hole at each word and at each
+Each longer line emits hashed variants: the line with a hole at each word and at each
 gap.  Lines within one edit share a variant, and lines that share a variant are
 within one edit, so each needs to meet only the earliest line of the variant;
 the words are then compared.  An edit leaves the first or the last half of a
@@ -92,7 +92,8 @@ def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     """``doc_id, n_lines, removed``: the line numbers (from 0) to leave out."""
     lines = docs.select(doc_id.alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
     keyed = let(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)), lambda h: F.when(
-        F.size(h) >= MIN_WORDS, F.struct(F.xxhash64(h).alias("whole"), half_keys(h).alias("halves"))))
+        has_text(F.col("text")), F.struct(
+            F.xxhash64(h).alias("whole"), F.when(F.size(h) >= MIN_WORDS, half_keys(h)).alias("halves"))))
     slim = stored(lines.select("doc_id", "line", keyed.alias("k")), "lines").where("k is not null").select(
         "doc_id", "line", "k.whole", "k.halves")
     place = F.struct("doc_id", "line")
@@ -136,6 +137,11 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
 
 
+def has_text(text: Column) -> Column:
+    """Whether anything but white space is in ``text``."""
+    return text.rlike(r"\S")
+
+
 def has_long_line(text: Column) -> Column:
     """Whether any line has MIN_WORDS words or more."""
     return F.exists(F.split(text, "\n"), lambda line: F.size(_words(line)) >= MIN_WORDS)

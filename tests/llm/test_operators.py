@@ -194,11 +194,11 @@ def test_repeated_lines(docs):
         want[i] = []
         for k, line in enumerate([] if t is None else t.split("\n")):
             w = tuple(x for x in line.split(" ") if x)
-            if len(w) < line_dedup.MIN_WORDS:
+            if not line.strip():
                 continue
             if len(w) > 1000:
                 continue                                  # one such line only: nothing to compare it with
-            mine = {(j, w[:j], w[j:]) for j in range(len(w) + 1)} | {(j, w[:j], w[j + 1:]) for j in range(len(w))}
+            mine = set() if len(w) < line_dedup.MIN_WORDS else {(j, w[:j], w[j:]) for j in range(len(w) + 1)} | {(j, w[:j], w[j + 1:]) for j in range(len(w))}
             if w in seen or mine & holes:
                 want[i].append(k)
             seen.add(w)
@@ -206,6 +206,12 @@ def test_repeated_lines(docs):
     assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(docs, *id_and_text()).collect()} == want
 
 
+def test_short_lines_repeat_only_when_equal(spark):
+    rows = [(1, "All rights reserved.\n\none two three"), (2, "one two four\n\nAll  rights reserved."), (3, "\t\nAll rights reserved.\n\t")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), *id_and_text())
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [2], 3: [1]}
+
+
 def test_simhash_components(docs):
     import xxhash
 
