@@ -4,8 +4,8 @@ Five stages run one after the other.  Each reads what the one before has
 written and returns documents again; the last returns packed token pieces.
 
     toxicity         drops texts that their nearest labelled examples call toxic
-    line dedup       removes lines that an earlier line repeats up to one word,
-                     and texts of which nothing but short lines is left
+    line dedup       removes lines that repeat an earlier line up to one word,
+                     and texts of which nothing but blank lines is left
     near duplicates  keeps one document of each group of near copies
     secret scan      masks live-looking credentials
     packing          tokenises and packs into sequences of 2048 tokens
@@ -36,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     joined = docs.select(DOCUMENT_COLUMNS).join(removed, "doc_id", "left")
     changed = joined.withColumn("left", F.when(
         F.col("removed").isNotNull(), line_dedup.without_lines(F.col("text"), F.col("removed"))))
-    return (changed.where(F.col("left").isNull() | line_dedup.has_long_line(F.col("left")))
+    return (changed.where(F.col("left").isNull() | line_dedup.has_text(F.col("left")))
             .withColumn("text", F.coalesce("left", "text"))
             .withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("text")))
             .select(DOCUMENT_COLUMNS))

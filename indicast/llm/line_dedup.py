@@ -140,8 +140,3 @@ def without_lines(text: Column, removed: Column) -> Column:
 def has_text(text: Column) -> Column:
     """Whether anything but white space is in ``text``."""
     return text.rlike(r"\S")
-
-
-def has_long_line(text: Column) -> Column:
-    """Whether any line has MIN_WORDS words or more."""
-    return F.exists(F.split(text, "\n"), lambda line: F.size(_words(line)) >= MIN_WORDS)

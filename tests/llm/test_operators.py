@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from indicast.llm import (bpe, exact_dedup, fingerprints, line_dedup, packing, secret_scan, sharding, simhash,
                           substring_dedup, toxicity)
 
@@ -212,6 +213,14 @@ def test_short_lines_repeat_only_when_equal(spark):
     assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [2], 3: [1]}
 
 
+def test_texts_with_a_line_of_their_own_stay(spark):
+    common = "one sentence that many texts share"
+    rows = [(1, common), (2, f"own title\n{common}"), (3, f"{common}\n\n "), (4, f"own title\n{common}"), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in left} == {1: (common, len(common)), 2: ("own title", 9), 5: ("", 0)}
+
+
 def test_simhash_components(docs):
     import xxhash
 
