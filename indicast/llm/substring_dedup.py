@@ -14,6 +14,10 @@ symbol by symbol from the transforms alone.  In the end, suffixes whose next
 WIDTH bytes are equal lie in one interval, and all but the earliest of an
 interval start a repeated string.
 
+An anchor with very many differing surroundings would not fit one task.  Its
+strings of WIDTH bytes are compared one by one instead, by digests of 128 bits:
+the earliest place of each digest is found in parts, and all others repeat it.
+
 Null texts count as empty.  Rows that repeat a document id are one document;
 rows without an id come first.
 """
@@ -204,6 +208,17 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["anchor", "near", "id", "low"])
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of each string of WIDTH bytes in the surroundings, and its place."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            doc, text, hits = batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
+            starts = sorted({s for hit in hits for s in range(hit["low"], hit["high"] - WIDTH + 1)})
+            found = [hashlib.blake2b(text[s:s + WIDTH], digest_size=16).digest() for s in starts]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(np.full(len(found), doc)), pa.array(starts, pa.int64())],
+                                             ["digest", "id", "start"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by anchor; an anchor's rows are compared together."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
@@ -222,20 +237,42 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(rows)
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
+def _repeats_by_digest(near: DataFrame) -> DataFrame:
+    """``id, start, end`` of each string that starts earlier too.
+
+    ``near`` has ``id``, ``data`` and ``hits``.
+    """
+    strings = stored(near.mapInArrow(_digests, "digest binary, id bigint, start bigint"), "common-strings")
+    place = F.struct("id", "start")
+    earliest = strings.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return strings.join(earliest, "digest").where(place != F.col("first")).select(
+        "id", "start", (F.col("start") + WIDTH).alias("end"))
+
+
+def repeated_spans(rows: DataFrame, most: int = BATCH_STRINGS) -> DataFrame:
     """``id, start, end``: spans of repeated bytes, which may overlap.
 
-    ``rows`` has ``id`` (long) and ``data`` (binary).
+    ``rows`` has ``id`` (long) and ``data`` (binary).  One task compares at
+    most ``most`` surroundings of an anchor.
     """
     places = rows.mapInArrow(_find_anchors, "anchor bigint, key bigint, id bigint, low bigint, high bigint")
     sorted_out = stored(places.repartition("anchor").sortWithinPartitions(*PLACE).mapInArrow(
         _sort_out, "anchor bigint, id bigint, low bigint, high bigint, differs boolean"), "repeated-anchors")
     copies = sorted_out.where(~F.col("differs")).select("id", F.col("low").alias("start"), F.col("high").alias("end"))
-    hits = sorted_out.where("differs").groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("hits"))
-    near = rows.join(hits, "id").mapInArrow(_surroundings, "anchor bigint, near binary, id bigint, low bigint")
+    differing = sorted_out.where("differs")
+    # few by their definition: each stands for more than ``most`` rows
+    common = stored(differing.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("anchor"), "common-anchors")
+
+    def with_hits(places: DataFrame) -> DataFrame:
+        return rows.join(places.groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("hits")), "id")
+
+    near = with_hits(differing.join(F.broadcast(common), "anchor", "left_anti")).mapInArrow(
+        _surroundings, "anchor bigint, near binary, id bigint, low bigint")
     compared = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "id bigint, start bigint, end bigint")
-    return copies.union(compared)
+    if common.isEmpty():
+        return copies.union(compared)
+    return copies.union(compared).union(_repeats_by_digest(with_hits(differing.join(F.broadcast(common), "anchor", "left_semi"))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,11 +300,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, most: int = BATCH_STRINGS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: one row per input row."""
     rows = docs.select(F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("id"),
                        F.coalesce(text, F.lit("")).cast("binary").alias("data"))
-    spans = repeated_spans(rows).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(rows, most).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     done = rows.join(spans, "id", "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
     return done.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))

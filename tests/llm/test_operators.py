@@ -257,7 +257,8 @@ def test_edit_fingerprints(docs):
     assert min(rows[i]["near_edited"] for i in long) > 0.3 > max(rows[i]["near_next"] for i in long)
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
+def test_repeated_passages(docs, most):
     seen, want = set(), {}
     for i, t in enumerate(texts()):
         data = (t or "").encode()
@@ -268,7 +269,7 @@ def test_repeated_passages(docs):
             seen.add(w)
         kept = bytes(b for b, g in zip(data, gone[1:-1], strict=True) if not g)
         want[i] = len(data), int(gone.sum()), int((np.diff(gone) == 1).sum()), sha(kept)
-    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(docs, *id_and_text()).collect()} == want
+    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(docs, *id_and_text(), most).collect()} == want
 
 
 def test_empty_tables(empty):
