@@ -40,7 +40,7 @@ def labelled_examples(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in each text; opaque tokens count when one source alone has them."""
+    """Credentials in each text; opaque tokens count when they look live."""
     docs = read_documents(spark, folder)
     return secret_scan.span_report(secret_scan.scan_secrets(
         docs, F.col("text"), F.col("source"), repository(), {"doc_id": F.col("doc_id")}))

@@ -2,8 +2,9 @@
 
 Candidate credentials are located with regular expressions.  The hash of each
 candidate is then counted over distinct repositories and owners: a value that
-many owners carry is a copied example, a value that only one owner carries
-looks live.  Only candidates (never texts) are shuffled, and they are reduced
+many owners carry in many repositories is a copied example, any other looks
+live.  Repositories of one name count once, so a key that only spread with the
+forks of one repository still looks live.  Only candidates (never texts) are shuffled, and they are reduced
 to distinct (hash, owner, repository) rows first, so a value that a third of
 all documents repeat costs one row per owner.
 
@@ -22,13 +23,14 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-# Long tokens that mix both letter cases and digits: reported only when one
-# owner alone carries them.
+# Long tokens that mix both letter cases and digits: reported only when they
+# look live.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+"
 MIXED = r"^(?=.*[0-9].*[0-9])(?=.*[a-z])(?=.*[A-Z])"
 KINDS = ["assign", "access", "hex", "opaque"]
 ASSIGN_MIN_VALUE = 6
 EXAMPLE_OWNERS = 10
+EXAMPLE_REPOSITORIES = 10
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
 
@@ -58,7 +60,7 @@ def _located(text: Column, pattern: str, rank: int, value_group: int) -> Column:
 
 
 def candidate_spans(text: Column) -> tuple[Column, Column]:
-    """(certain spans, spans that count only when a single owner has them)."""
+    """(certain spans, spans that count only when they look live)."""
     text = F.coalesce(text, F.lit(""))
     assign = F.filter(_located(text, ASSIGN, 0, 1), lambda s: F.length(s["value"]) >= ASSIGN_MIN_VALUE)
     base = F.concat(assign, _located(text, ACCESS, 1, 0), _located(text, HEX, 2, 0))
@@ -68,9 +70,9 @@ def candidate_spans(text: Column) -> tuple[Column, Column]:
 
 def owner_frequency(candidates: DataFrame) -> DataFrame:
     """``hash, owners, repositories`` from rows of ``hash, owner, repository``."""
-    return (candidates.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("hash", "owner").agg(F.count("one").alias("repositories"))
-            .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
+    # a struct counts even when what it holds is null
+    return candidates.select("hash", "owner", "repository").distinct().groupBy("hash").agg(
+        F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("repository")).alias("repositories"))
 
 
 def _joined(spans: Column) -> Column:
@@ -84,8 +86,8 @@ def scan_secrets(docs: DataFrame, text: Column, owner: Column, repository: Colum
 
     ``base`` and ``spans`` are arrays of (start, rank, end, live): ``base``
     holds every assignment, access key and long hex run, ``spans`` adds opaque
-    tokens that only one owner carries.  ``live`` is false where at least
-    EXAMPLE_OWNERS owners share the value.
+    tokens that look live.  ``live`` is false where at least EXAMPLE_OWNERS
+    owners and EXAMPLE_REPOSITORIES repositories share the value.
     """
     base, opaque = candidate_spans(text)
     slim = lambda spans: F.transform(spans, lambda s: F.struct(
@@ -101,8 +103,9 @@ def scan_secrets(docs: DataFrame, text: Column, owner: Column, repository: Colum
         "secret-candidates")
     each = found.select("row", "owner", "repository", F.explode("found").alias("s")).select(
         "row", "owner", "repository", "s", F.col("s.hash").alias("hash"))
-    judged = each.join(owner_frequency(each), "hash").where((F.col("s.rank") < 3) | (F.col("owners") == 1))
-    span = F.struct("s.start", "s.rank", "s.end", (F.col("owners") < EXAMPLE_OWNERS).alias("live"))
+    live = (F.col("owners") < EXAMPLE_OWNERS) | (F.col("repositories") < EXAMPLE_REPOSITORIES)
+    judged = each.join(owner_frequency(each), "hash").where((F.col("s.rank") < 3) | live)
+    span = F.struct("s.start", "s.rank", "s.end", live.alias("live"))
     per_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     out = found.select("kept", "row").join(per_row, "row", "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,live:boolean>>")

@@ -73,6 +73,17 @@ def test_widely_copied_secret_is_an_example(spark):
     assert masked.pop(99) == "[SECRET]" and set(masked.values()) == {"token=abcdef123"}
 
 
+def test_secrets_with_few_owners_or_repositories_look_live(spark):
+    # made-up credentials
+    shared, forked, example = ("Zx9" + c * 2 + "aB3dE5fG7h" * 3 for c in "pqr")
+    rows = [(shared, f"o{i}", f"r{i}") for i in range(2)]
+    rows += [(forked, f"o{i}", "r") for i in range(12)] + [(example, f"o{i}", f"r{i}") for i in range(12)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "text string, o string, r string"),
+                                     F.col("text"), F.col("o"), F.col("r"), {"text": F.col("text")})
+    masked = {(r[0], r[1]) for r in found.select("text", secret_scan.masked(F.col("text"), F.col("spans"))).collect()}
+    assert masked == {(shared, "[SECRET]"), (forked, "[SECRET]"), (example, example)}
+
+
 def test_toxicity_learns_words_and_word_beginnings(spark):
     rng = random.Random(3)
     rows = []
