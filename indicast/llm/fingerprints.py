@@ -7,7 +7,7 @@ touches, and equal passages carry equal anchors at shifted positions.
 
 The fingerprint keeps the SKETCH smallest distinct anchor hashes, which
 estimate the share of common anchors (exactly, for texts with fewer).  Texts
-with fewer than K words have one anchor: all their words.  Null texts count as
+without a closed syncmer have one anchor: all their words.  Null texts count as
 empty; empty texts have no anchors and are alike.
 """
 
@@ -27,9 +27,10 @@ MAX_RANGES = 100_000
 def anchors(text: Column) -> Column:
     """Closed syncmers of ``text`` as (position in words, hash)."""
     words = F.transform(F.filter(F.split(text, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return let(words, lambda ws: F.when(
-        F.size(ws) < K, F.transform(F.filter(F.array(ws), lambda w: F.size(w) > 0), lambda w: _anchor(F.lit(0), w))
-    ).otherwise(let(F.zip_with(ws, F.slice(ws, 2, F.size(ws)), lambda a, b: F.xxhash64(a, b)), _syncmers)))
+    whole = lambda ws: F.transform(F.filter(F.array(ws), lambda w: F.size(w) > 0), lambda w: _anchor(F.lit(0), w))
+    return let(words, lambda ws: let(
+        F.when(F.size(ws) >= K, let(F.zip_with(ws, F.slice(ws, 2, F.size(ws)), lambda a, b: F.xxhash64(a, b)), _syncmers)),
+        lambda found: F.when(F.size(found) > 0, found).otherwise(whole(ws))))
 
 
 def _anchor(position: Column, *hashes: Column) -> Column:

@@ -268,6 +268,12 @@ def test_edit_fingerprints(docs):
     assert min(rows[i]["near_edited"] for i in long) > 0.3 > max(rows[i]["near_next"] for i in long)
 
 
+def test_every_text_with_words_has_an_anchor(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(5 + i % 2))) for i in range(40)]
+    found = spark.createDataFrame(rows, "doc_id long, text string").select(fingerprints.anchors(F.col("text")).alias("a")).collect()
+    assert all(r["a"] for r in found) and len({r["a"][0]["hash"] for r in found}) == 40
+
+
 @pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
 def test_repeated_passages(docs, most):
     seen, want = set(), {}
