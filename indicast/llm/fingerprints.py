@@ -5,8 +5,12 @@ smallest hash among its inner word pairs lies at its first or last pair.  That
 depends on the run alone, so an edit changes only the anchors whose words it
 touches, and equal passages carry equal anchors at shifted positions.
 
-The fingerprint keeps the SKETCH smallest distinct anchor hashes, which
-estimate the share of common anchors (exactly, for texts with fewer).  Texts
+Likeness is the share of common anchors among all distinct ones of two texts.
+An anchor is common when both texts hold its hash and another common anchor is
+shifted as far; one that kept its place, or is the only one of a text, needs no
+other.  Hashes that occur again are compared where they first occur.
+
+The printed fingerprint is short: the SKETCH smallest distinct hashes.  Texts
 without a closed syncmer have one anchor: all their words.  Null texts count as
 empty; empty texts have no anchors and are alike.
 """
@@ -55,10 +59,40 @@ def as_hex(sketched: Column) -> Column:
     return F.array_join(F.transform(sketched, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
 
 
+def _shifts(a: Column, b: Column) -> Column:
+    """How far each hash of both texts is shifted between its first places."""
+    def of(found: Column, side: int) -> Column:
+        return F.transform(found, lambda x: F.struct(x["hash"].alias("hash"), F.lit(side).alias("side"), x["position"].alias("position")))
+
+    def first(places: Column) -> Column:
+        again = lambda x, y: (x["hash"] == y["hash"]) & (x["side"] == y["side"])
+        return F.filter(places, lambda x, i: ~F.coalesce(again(x, F.get(places, i - 1)), F.lit(False)))
+
+    def between(places: Column) -> Column:
+        shift = lambda x, y: F.when(x["hash"] == y["hash"], y["position"] - x["position"])
+        return F.filter(F.transform(places, lambda x, i: shift(x, F.get(places, i + 1))), lambda s: s.isNotNull())
+
+    return let(let(F.sort_array(F.concat(of(a, 0), of(b, 1))), first), between)
+
+
+def _consistent(shifts: Column) -> Column:
+    """How many shifts are 0 or occur again."""
+    equal = lambda x, y: F.coalesce(x == y, F.lit(False))
+    again = let(F.sort_array(shifts), lambda s: F.filter(
+        s, lambda x, i: (x == 0) | equal(x, F.get(s, i - 1)) | equal(x, F.get(s, i + 1))))
+    return F.size(again)
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors among all anchors of both."""
-    return let(F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH), lambda both: F.when(
-        F.size(both) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)))
+    """Share of common anchors among all distinct anchors of both."""
+    def share(h: Column) -> Column:
+        n, m = F.size(h["a"]), F.size(h["b"])
+        common = F.when(F.arrays_overlap(h["a"], h["b"]), let(_shifts(a, b), lambda s: F.when(
+            F.least(n, m) == 1, F.size(s)).otherwise(_consistent(s)))).otherwise(0)
+        return F.when(n + m == 0, 1.0).otherwise(let(common, lambda c: c / (n + m - c)))
+
+    hashes = lambda found: F.array_distinct(F.transform(found, lambda x: x["hash"]))
+    return let(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), share)
 
 
 def with_next(docs: DataFrame, doc_id: Column, carried: list[str]) -> DataFrame:
@@ -95,16 +129,15 @@ def fingerprint_edits(docs: DataFrame, doc_id: Column, text: Column) -> DataFram
     first as many of the next document.
     """
     base = docs.select(doc_id.alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    base = base.withColumn("sketch", sketch(anchors(F.col("text"))))
-    paired = with_next(base, F.col("doc_id"), ["text", "sketch"])
+    paired = with_next(base, F.col("doc_id"), ["text"])
     n = F.length("text")
     tail = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring(F.col("next.text"), F.lit(1), tail))
-    out = paired.select("doc_id", n.cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next_sketch"),
-                        edited.alias("edited"))
-    out = out.withColumn("edited_sketch", sketch(anchors(F.col("edited"))))
+    out = paired.select("doc_id", n.cast("long").alias("n_chars"), "text", F.col("next.text").alias("next"), edited.alias("edited"))
+    out = out.select("doc_id", "n_chars", "edited", anchors(F.col("text")).alias("found"),
+                     anchors(F.col("next")).alias("next_found"), anchors(F.col("edited")).alias("edited_found"))
     return out.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_hex(F.col("sketch")).alias("fingerprint"), as_hex(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        as_hex(sketch(F.col("found"))).alias("fingerprint"), as_hex(sketch(F.col("edited_found"))).alias("edited_fingerprint"),
+        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"))

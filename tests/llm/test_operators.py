@@ -274,6 +274,18 @@ def test_every_text_with_words_has_an_anchor(spark):
     assert all(r["a"] for r in found) and len({r["a"][0]["hash"] for r in found}) == 40
 
 
+def test_likeness_sees_a_short_shared_passage(spark):
+    word = lambda name, ks: [f"{name}{k}" for k in ks]
+    a, shared = word("a", range(8000)), word("s", range(100))
+    b = word("b", range(8000))
+    rows = [(a[:500] + shared + a[500:], b[:3000] + shared + b[3000:]), (a, a), (a, b), (a[:3], []), ([], []),
+            (a[:100] + shared[:12] + a[100:200], shared[:12] + b[:100])]
+    text = spark.createDataFrame([(i, " ".join(x), " ".join(y)) for i, (x, y) in enumerate(rows)], "i int, a string, b string")
+    found = text.select("i", fingerprints.anchors(F.col("a")).alias("a"), fingerprints.anchors(F.col("b")).alias("b"))
+    got = {r[0]: r[1] for r in found.select("i", fingerprints.likeness(F.col("a"), F.col("b"))).collect()}
+    assert 0.003 < got[0] < 0.01 and [got[i] for i in (1, 2, 3, 4)] == [1, 0, 0, 1] and got[5] > 0
+
+
 @pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
 def test_repeated_passages(docs, most):
     seen, want = set(), {}
