@@ -95,20 +95,37 @@ def likeness(a: Column, b: Column) -> Column:
     return let(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), share)
 
 
+def range_limits(docs: DataFrame, doc_id: Column, ranges: int) -> list[int]:
+    """Ids that cut the rows into ``ranges`` parts of similar size, in order."""
+    if ranges < 2:
+        return []
+    parts = [i / ranges for i in range(1, ranges)]
+    found = docs.select(doc_id.cast("double").alias("id")).approxQuantile("id", parts, 0.25 / ranges)
+    return sorted({min(int(x), (1 << 63) - 1) for x in found})
+
+
+def _range_of(doc_id: Column, limits: list[int]) -> Column:
+    """How many of the ordered ``limits`` are not above the id, by halving."""
+    if not limits:
+        return F.lit(0)
+    ordered = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(limits).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step - 1) <= doc_id, at + step).otherwise(at))
+
+
 def with_next(docs: DataFrame, doc_id: Column, carried: list[str]) -> DataFrame:
     """``docs`` plus ``next``: the carried columns of the row with the next id.
 
-    The last row gets the first one's.  Ids are cut into ranges, each ordered
-    on its own; the first row of a range is also lent to the range before it,
+    The last row gets the first one's.  Ids are cut into ranges of similar
+    numbers of rows, each ordered on its own; the first row of a range is also lent to the range before it,
     so the rows are shuffled once and no task orders them all.  Null ids come
     first, repeated ids in the order of the carried columns.
     """
-    low, high, n = docs.agg(F.min(doc_id), F.max(doc_id), F.count(F.lit(1))).first()
+    low, n = docs.agg(F.min(doc_id), F.count(F.lit(1))).first()
     low = (low or 0) - 1
-    ranges = min(n // ROWS_PER_RANGE + 1, MAX_RANGES)
-    width = max(1, -(-((high or 0) - low + 1) // ranges))
+    limits = range_limits(docs, doc_id, min(n // ROWS_PER_RANGE + 1, MAX_RANGES))
     keyed = docs.withColumn("__id", F.coalesce(doc_id, F.lit(low)).cast("long")).withColumn(
-        "__range", F.floor((F.col("__id") - low) / F.lit(width)).cast("long"))
+        "__range", _range_of(F.col("__id"), limits))
     # one row per range, at most MAX_RANGES: small enough to order and broadcast
     firsts = keyed.groupBy("__range").agg(F.min("__id").alias("__id"))
     ring = Window.orderBy("__range")

@@ -286,6 +286,15 @@ def test_likeness_sees_a_short_shared_passage(spark):
     assert 0.003 < got[0] < 0.01 and [got[i] for i in (1, 2, 3, 4)] == [1, 0, 0, 1] and got[5] > 0
 
 
+def test_one_large_id_leaves_ranges_even(spark):
+    ids = [*range(4000), 10**17]
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    limits = fingerprints.range_limits(rows, F.col("doc_id"), 16)
+    assert max(np.diff(np.searchsorted(ids, [0, *limits, 10**18]))) < 600
+    after = {r["doc_id"]: r["next"]["doc_id"] for r in fingerprints.with_next(rows, F.col("doc_id"), ["doc_id"]).collect()}
+    assert after == dict(zip(ids, ids[1:] + ids[:1], strict=True))
+
+
 @pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
 def test_repeated_passages(docs, most):
     seen, want = set(), {}
