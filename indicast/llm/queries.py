@@ -1,7 +1,7 @@
 """The corpus operators as queries over a folder of tables.
 
-Each function takes (spark, folder) and reads ``<folder>/documents.parquet``
-whole.  The operators keep texts, spans and positions; the queries report
+Each function takes (spark, folder) and reads ``<folder>/documents.parquet``,
+``pages.parquet`` or ``embeddings.parquet`` whole.  The operators keep texts, spans and positions; the queries report
 them per document, with digests where a column would repeat a whole text.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.llm import (bpe, exact_dedup, fingerprints, line_dedup, packing, secret_scan, sharding, simhash,
-                          substring_dedup, toxicity)
+                          substring_dedup, toxicity, warc_archive, whitening)
 from indicast.llm.common import read_documents
+from indicast.session import run_dir
 
 FOLDS = 5
 
@@ -95,3 +96,18 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each text repeats earlier passages of 100 bytes, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_documents(spark, folder), F.col("doc_id"), F.col("text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from a web archive written for it."""
+    pages, path = spark.read.parquet(f"{folder}/pages.parquet"), run_dir(spark, "web-archive")
+    warc_archive.write_archive(pages, F.col("page_id"), F.col("url"), F.col("html"), path)
+    return warc_archive.read_archive(spark, path).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the eight directions of most variance, scaled to unit variance."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return whitening.whiten(rows, F.col("vec_id"), whitening.fixed_point(F.col("embedding")))
