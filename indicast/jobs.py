@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicast.plans import countries, feed_audit, global_table, rates, reports, vaccinations
-from indicast.schemas import GLOBAL_SCHEMA, RATES_SCHEMA
+from indicast.schemas import GLOBAL_SCHEMA, PROFILE_TYPES, RATES_SCHEMA
 from indicast.session import run_dir
 from indicast.sinks.jdbc import replace_jdbc_table
+from indicast.sinks.progress import Progress, write_progress
 from indicast.sinks.reconcile import reconcile, write_verified
 from indicast.sinks.store import SnapshotStore
 from indicast.sinks.typed_table import store_typed
 from indicast.sources.jdbc import read_jdbc
 from indicast.sources.tables import read_table
+from indicast.sources.zipped_csv import read_zipped_csv
 
 RATES_TABLE = "covid_19_rates"
+COUNTRIES_TABLE = "countries_of_the_world"
 GLOBAL_TABLE = "cumulative_number_for_14_days_of_covid_19_cases_per_100000"
 DEFAULT_AS_OF = _dt.datetime(2022, 1, 1, 0, 0, 0)
 
@@ -72,8 +75,15 @@ def current_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_full_into(store: SnapshotStore, d: DataFrame, r: DataFrame, delivery_id=None, now=None,
                    table: str = RATES_TABLE) -> DataFrame:
-    """Full load: quarantine malformed weeks, replace the table, verify it."""
-    chosen = rates._pick_delivery(d, "full", delivery_id).select("delivery_id")
+    """Full load: quarantine malformed weeks, replace the table, verify it.
+
+    The load is recorded beside the table, so that a refresh stream that goes on
+    from it leaves out what was delivered before."""
+    chosen = rates._pick_delivery(d, "full", delivery_id)
+    if loaded := chosen.first():
+        order = (now or loaded["delivered_at"], loaded["delivery_id"])
+        write_progress(store, table, Progress(order, order))
+    chosen = chosen.select("delivery_id")
     bad = rates.malformed_week_records(r.join(chosen, "delivery_id"))
     store.write(f"{table}_quarantine", bad.withColumn("reason", F.lit("bad_year_week")))
     loaded = rates.load_full(d, r, delivery_id, now)
@@ -87,11 +97,14 @@ def ingest_rates_full(spark: SparkSession, folder: str, delivery_id=None, now=No
                           delivery_id, now)
 
 
-def ingest_rates_daily(spark: SparkSession, folder: str, delivery_id=None, now=None) -> DataFrame:
-    """Full load, then one daily delivery upserted as a new table version."""
-    store = _store(spark, "ingest_rates_daily")
+def ingest_rates_daily(spark: SparkSession, folder: str, delivery_id=None, now=None,
+                       store: SnapshotStore | None = None) -> DataFrame:
+    """Upsert one daily delivery into the rates table of ``store``, as a new version.
+
+    A store without that table first gets the full load."""
+    store = store or _store(spark, "ingest_rates_daily")
     d, r = deliveries(spark, folder), records(spark, folder)
-    target = load_full_into(store, d, r)
+    target = store.read(RATES_TABLE) if store.exists(RATES_TABLE) else load_full_into(store, d, r)
     chosen = rates._pick_delivery(d, "daily", delivery_id).select("delivery_id")
     bad = rates.malformed_week_records(r.join(chosen, "delivery_id"))
     store.write(f"{RATES_TABLE}_quarantine", bad.withColumn("reason", F.lit("bad_year_week")))
@@ -191,7 +204,7 @@ def vaccination_level_overcount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return vaccinations.approx_distinct_locations(vaccination_rows(spark, folder))
+    return vaccinations.distinct_locations(vaccination_rows(spark, folder))
 
 
 def unmapped_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +228,13 @@ def vaccination_coverage_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- countries
+def ingest_countries(spark: SparkSession, archives: str, store: SnapshotStore | None = None, pattern: str = "*.zip") -> DataFrame:
+    """Replace the country table of ``store`` with the CSV packed in the zip
+    archives below ``archives``, unchanged, and verify the read-back."""
+    loaded = read_zipped_csv(spark, archives, PROFILE_TYPES, pattern=pattern)
+    return spark.read.parquet(_write_checked(store or _store(spark, "ingest_countries"), COUNTRIES_TABLE, loaded))
+
+
 def country_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return countries.centroids(shapes(spark, folder))
 

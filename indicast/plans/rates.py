@@ -32,6 +32,7 @@ from indicast.operators.core import keep_first, upsert
 from indicast.schemas import FEED_COLUMNS, RATES_COLUMNS, RATES_KEY
 
 DELIVERY_COLUMNS = ["delivery_id", "kind", "delivered_at"]
+STORED_COLUMNS = [*RATES_COLUMNS, "delivery_id"]
 DEFAULT_DEDUP_KEYS = ("country_code", "date")
 _TEXT_FILLED_DAILY = ["country", "country_code", "continent", "indicator", "year_week", "source"]
 
@@ -121,6 +122,17 @@ def _with_delivery(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return records.join(deliveries.select(*DELIVERY_COLUMNS), "delivery_id")
 
 
+def _delivered_rows(deliveries: DataFrame, records: DataFrame, dedup_keys: Sequence[str],
+                    normalize_full_keys: bool) -> DataFrame:
+    """What each delivery would store, with its ``delivered_at`` as ``updated_at``."""
+    rows = clean_records(_with_delivery(records, deliveries), normalize_full_keys).repartition("country_code", "date")
+    return first_per_delivery(rows, dedup_keys).withColumn("updated_at", F.col("delivered_at")).select(*STORED_COLUMNS)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, RATES_KEY, [F.col("updated_at").desc(), F.col("delivery_id").desc_nulls_last()])
+
+
 def replay(
     deliveries: DataFrame,
     records: DataFrame,
@@ -128,37 +140,42 @@ def replay(
     dedup_keys: Sequence[str] = DEFAULT_DEDUP_KEYS,
     normalize_full_keys: bool = False,
     as_of=None,
-    base: DataFrame | None = None,
 ) -> DataFrame:
     """The rates table after applying deliveries in arrival order.
 
     Equals loading each delivery in turn (full -> replace, daily -> upsert
-    with that delivery's ``delivered_at`` as ``updated_at``).  ``base`` is an
-    existing table the deliveries are applied to; its rows count as delivered at
-    their ``updated_at``, so an older delivery never replaces them.  A full
-    delivery among the new ones discards it.  Keys compare exactly: a NULL code from the full file and a
-    ``''`` code from daily files are different keys.
+    with that delivery's ``delivered_at`` as ``updated_at``).  Keys compare
+    exactly: a NULL code from the full file and a ``''`` code from daily files
+    are different keys.
     """
-    eff = effective_deliveries(deliveries, as_of)
-    rows = clean_records(_with_delivery(records, eff), normalize_full_keys)
-    rows = rows.repartition("country_code", "date")
-    rows = first_per_delivery(rows, dedup_keys)
-    rows = rows.withColumn("updated_at", F.col("delivered_at"))
-    if base is not None:
-        no_full = eff.where(F.col("kind") == "full").select(F.count(F.lit(1))).scalar() == 0
-        old = (
-            base.where(no_full)
-            .select(*RATES_COLUMNS)
-            .withColumn("delivered_at", F.col("updated_at"))
-            .withColumn("delivery_id", F.lit(None).cast("long"))
-        )
-        rows = rows.select(*old.columns).unionByName(old)
-    latest = keep_first(
-        rows,
-        RATES_KEY,
-        [F.col("delivered_at").desc(), F.col("delivery_id").desc_nulls_last()],
-    )
-    return latest.select(*RATES_COLUMNS)
+    rows = _delivered_rows(effective_deliveries(deliveries, as_of), records, dedup_keys, normalize_full_keys)
+    return _latest(rows).select(*RATES_COLUMNS)
+
+
+def apply_deliveries(
+    stored: DataFrame,
+    last_full: tuple[_dt.datetime, int | None] | None,
+    deliveries: DataFrame,
+    records: DataFrame,
+    *,
+    dedup_keys: Sequence[str] = DEFAULT_DEDUP_KEYS,
+    normalize_full_keys: bool = False,
+) -> DataFrame:
+    """``stored`` after more deliveries, which may be older than those applied.
+
+    ``stored`` has each row's ``delivery_id``; ``last_full`` is the order of the
+    latest full load among all deliveries, these included.  What was delivered
+    before it is gone, and per key the latest delivery wins, so the result is
+    that of a replay of all deliveries however they are grouped.  A stored row
+    without a ``delivery_id`` is ordered by its ``updated_at`` alone.
+    """
+    rows = stored.select(*STORED_COLUMNS).unionByName(
+        _delivered_rows(deliveries.select(*DELIVERY_COLUMNS), records, dedup_keys, normalize_full_keys))
+    if last_full is not None:
+        at, delivery = _as_ntz(last_full[0]), F.lit(last_full[1]).cast("long")
+        rows = rows.where((F.col("updated_at") > at) | (
+            (F.col("updated_at") == at) & F.coalesce(F.col("delivery_id") >= delivery, F.lit(True))))
+    return _latest(rows)
 
 
 def _pick_delivery(deliveries: DataFrame, kind: str, delivery_id: int | None) -> DataFrame:

@@ -123,14 +123,12 @@ def level_overcount(rows: DataFrame) -> DataFrame:
     return agg.where(F.col("levels") >= 2)
 
 
-def approx_distinct_locations(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL location keys per prefix (HyperLogLog++,
-    relative standard deviation ``rsd``) and the exact row count."""
-    v = rows.select(location_prefix("location_key").alias("prefix"), "location_key")
-    return v.groupBy("prefix").agg(
-        F.approx_count_distinct("location_key", rsd).cast("double").alias("distinct_locations"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+def distinct_locations(rows: DataFrame) -> DataFrame:
+    """Distinct non-NULL location keys per prefix, counted exactly, and the
+    row count.  Rows are first reduced to one per location."""
+    per_key = rows.groupBy(location_prefix("location_key").alias("prefix"), "location_key").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("prefix").agg(
+        F.count("location_key").cast("double").alias("distinct_locations"), F.sum("n").alias("rows"))
 
 
 def unmapped_prefixes(rows: DataFrame, code_map: DataFrame) -> DataFrame:

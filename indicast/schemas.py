@@ -66,6 +66,8 @@ PROFILE_COLUMNS = [
     "agriculture", "industry", "service",
 ]
 
+PROFILE_TYPES = {c: "string" for c in PROFILE_COLUMNS} | {"population": "long", "area_sq_mi": "long", "gdp_per_capita": "double"}
+
 # Attribute file header -> global table column (the global table keeps the
 # spelling ``gpd_per_capita``).
 PROFILE_RENAMES = {

@@ -37,20 +37,29 @@ def delivered_records(value: Column) -> Column:
     return F.coalesce(F.from_json(value, _AS_TEXT), broken)
 
 
-def read_feed_files(spark: SparkSession, path: str, id_pattern: str = DEFAULT_ID_PATTERN) -> DataFrame:
-    """Rows of every delivery file under ``path`` (a folder or glob).
+def delivery_of_file(id_pattern: str = DEFAULT_ID_PATTERN) -> Column:
+    """The delivery that a file's path names, by the pattern's first group."""
+    return F.regexp_extract(F.col("_metadata.file_path"), id_pattern, 1).try_cast("long")
 
-    ``delivery_id`` is taken from the file name with ``id_pattern`` (first
-    group), ``record_pos`` is the position in the file's array.  Values are
-    returned as delivered: nothing is filled, truncated or deduplicated.
-    """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.regexp_extract(F.col("_metadata.file_name"), id_pattern, 1).cast("long").alias("delivery_id"),
-        delivered_records(F.col("value")).alias("records"),
-    )
-    rows = files.select("delivery_id", F.posexplode("records").alias("record_pos", "r"))
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """Rows of ``delivery_id, records``; a file without records keeps one row
+    whose ``record_pos`` is NULL."""
+    rows = files.select("delivery_id", F.posexplode_outer("records").alias("record_pos", "r"))
     return rows.select(
         "delivery_id",
         F.col("record_pos").cast("long").alias("record_pos"),
         *[_typed(F.col(f"r.{n}"), t).alias(n) for n, t in FEED_FIELDS],
     )
+
+
+def read_feed_files(spark: SparkSession, path: str, id_pattern: str = DEFAULT_ID_PATTERN) -> DataFrame:
+    """Rows of every delivery file under ``path`` (a folder or glob).
+
+    ``delivery_id`` is taken from the file's path with ``id_pattern`` (first
+    group), ``record_pos`` is the position in the file's array.  Values are
+    returned as delivered: nothing is filled, truncated or deduplicated.
+    """
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path).select(
+        delivery_of_file(id_pattern).alias("delivery_id"), delivered_records(F.col("value")).alias("records"))
+    return parse_records(files).where("record_pos IS NOT NULL")

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from indicast.schemas import VACCINATION_MEASURES
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files under ``path``, those with the same header together."""
     lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
@@ -28,27 +30,24 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(f) for f in g["files"]] for g in groups]
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read ``path`` (file, folder or glob) with a header and return
-    ``columns`` ({name: spark type}) cast by name; empty fields are NULL."""
+def read_csv_by_header(spark: SparkSession, path: str | list[str], columns: Mapping[str, str]) -> DataFrame:
+    """Read ``path`` (files, folder or glob) with a header in each file and
+    return ``columns`` ({name: spark type}) cast by name; empty fields are NULL."""
     reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
     parts = [typed_by_name(reader.csv(files), columns) for files in _files_by_header(spark, path) or [path]]
     return reduce(DataFrame.unionAll, parts)
 
 
-def stream_csv_by_header(spark: SparkSession, path: str, columns: Mapping[str, str],
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """As :func:`read_csv_by_header`, as a stream over landing files.
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the ``path`` of each file that lands; contents are not read.
 
-    A stream has one schema: the header of the files that have landed when it
-    starts.  A file with another header stops it before the file counts as
-    processed, so no column is ever mistaken for another.
+    A stream of CSV rows has one header for all files.  A stream of files lets
+    each micro-batch read its own with :func:`read_csv_by_header`.
     """
-    landed = spark.read.option("header", True).csv(path).schema
-    reader = spark.readStream.schema(landed).option("header", True).option("enforceSchema", False)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return typed_by_name(reader.csv(path), columns)
+    return reader.load(path).select("path")
 
 
 def typed_by_name(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -41,12 +41,12 @@ def _unpack(columns: list[str], member_suffix: str):
 
 
 def read_zipped_csv(spark: SparkSession, path: str, columns: Mapping[str, str],
-                    member_suffix: str = ".csv") -> DataFrame:
-    """Rows of every CSV member of the zip archives under ``path``, with
-    ``columns`` ({header: spark type}) selected by header name and cast."""
+                    member_suffix: str = ".csv", pattern: str = "*.zip") -> DataFrame:
+    """Rows of every CSV member of the zip archives under ``path`` whose file
+    names match ``pattern``, with ``columns`` ({header: spark type}) selected by header name and cast."""
     names = list(columns)
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    blobs = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("content")
+    blobs = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("content")
     text = blobs.mapInPandas(_unpack(names, member_suffix), text_schema)
     out = []
     for name, dtype in columns.items():

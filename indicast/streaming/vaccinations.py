@@ -1,27 +1,24 @@
-"""Running country-and-day vaccination roll-up over a stream of rows.
+"""Running country-and-day vaccination roll-up over landing files.
 
-A streaming aggregation keyed by (date, prefix) keeps its running sums in
-Spark's checkpointed state store, with no watermark: a row for an old date
-still updates that date, and nothing is dropped for lateness.  Each trigger
-emits the keys it changed (``update`` mode) and ``foreachBatch`` upserts them
-into a stored table version named after the batch id, so a replayed batch
-after a restart rewrites the same totals instead of adding them twice.
-The state is bounded by the number of (date, prefix) keys, not by rows.
+Each micro-batch adds the sums of its own rows, by (date, prefix), to the
+stored roll-up and writes the result as a new version marked with the batch.
+A batch replayed after a restart finds its mark and adds nothing, so rows are
+neither lost nor counted twice.  A row for an old date still updates that
+date.  The table is bounded by the number of dates and prefixes, not by rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indicast.functions.dates import parse_iso_date
-from indicast.functions.text import location_prefix
-from indicast.operators.core import upsert
-from indicast.plans.vaccinations import convert_codes
+from indicast.plans.vaccinations import convert_codes, rollup_by_prefix
 from indicast.schemas import VACCINATION_MEASURES
 from indicast.sinks.store import SnapshotStore, batch_mark
-from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, stream_csv_by_header
+from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, read_csv_by_header, stream_landed_files
 
 ROLLUP_TABLE = "vaccination_rollup"
 
@@ -36,46 +33,36 @@ _ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def running_rollup(rows: DataFrame) -> DataFrame:
-    """Streaming sums per (valid date, prefix); sums stay NULL while all
-    values seen are NULL."""
-    v = rows.select(
-        parse_iso_date("date").alias("date"), location_prefix("location_key").alias("prefix"), *VACCINATION_MEASURES
-    ).where(F.col("date").isNotNull())
-    return v.groupBy("date", "prefix").agg(*[F.sum(m).alias(m) for m in VACCINATION_MEASURES])
-
-
-def _merge_into(store: SnapshotStore, checkpoint: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
+def _add_batches(store: SnapshotStore, checkpoint: str, rows_of: Callable[[DataFrame], DataFrame]):
+    def add(batch: DataFrame, batch_id: int) -> None:
         mark = batch_mark(store.spark, checkpoint, batch_id)
         if store.has(ROLLUP_TABLE, mark):
             return
-        empty = store.spark.createDataFrame([], _ROLLUP_SCHEMA)
-        current = store.read_or(ROLLUP_TABLE, empty)
-        merged = upsert(current, batch.select(*_ROLLUP_SCHEMA.fieldNames()), ["date", "prefix"], null_safe=True)
-        store.write(ROLLUP_TABLE, merged, mark=mark)
-    return merge
+        known = store.read_or(ROLLUP_TABLE, store.spark.createDataFrame([], _ROLLUP_SCHEMA))
+        both = known.unionByName(rollup_by_prefix(rows_of(batch), keep_nulls=True))
+        sums = both.groupBy("date", "prefix").agg(*[F.sum(m).alias(m) for m in VACCINATION_MEASURES])
+        store.write(ROLLUP_TABLE, sums, mark=mark)
+    return add
 
 
 def run_rollup(spark: SparkSession, source: str, store: SnapshotStore, checkpoint: str,
                source_format: str = "parquet", max_files_per_trigger: int | None = None,
                available_now: bool = True):
-    """Start (or resume) the roll-up stream over files landing in ``source``.
+    """Start (or resume) the roll-up over files landing in ``source``.
 
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running.  Returns the ``StreamingQuery``.
+    CSV files may order their columns differently; each is read by its own
+    header.  With ``available_now`` the query processes everything present and
+    stops; otherwise it keeps running.  Returns the ``StreamingQuery``.
     """
     if source_format == "csv":
-        rows = stream_csv_by_header(spark, source, VACCINATION_CSV_COLUMNS, max_files_per_trigger)
+        landed = stream_landed_files(spark, source, max_files_per_trigger)
+        rows_of = lambda files: read_csv_by_header(spark, [r["path"] for r in files.collect()], VACCINATION_CSV_COLUMNS)
     else:
         reader = spark.readStream.schema(VACCINATION_ROW_SCHEMA).format(source_format)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        rows = reader.load(source)
-    agg = running_rollup(rows)
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_into(store, checkpoint)
-    )
+        landed, rows_of = reader.load(source), lambda rows: rows
+    writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_add_batches(store, checkpoint, rows_of))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,5 +1,6 @@
 """Streams: restartable rates refresh and the running vaccination roll-up."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -11,7 +12,7 @@ from indicast import jobs
 from indicast.plans import rates, vaccinations
 from indicast.sinks.store import SnapshotStore
 from indicast.streaming import refresh, vaccinations as vstream
-from indicast.schemas import FEED_COLUMNS
+from indicast.schemas import FEED_COLUMNS, FEED_RECORD_SCHEMA, PROFILE_COLUMNS, PROFILE_TYPES, SHAPES_SCHEMA, VACCINATION_COLUMNS
 
 
 def _land(records, folder, ids):
@@ -34,7 +35,7 @@ def test_rates_stream_restarts_and_equals_replay(spark, sf0001):
     refresh.run_rates_refresh(spark, landing, d, store, ckpt).awaitTermination()
     refresh.run_rates_refresh(spark, landing, d, store, ckpt).awaitTermination()
     assert len(store.versions("covid_19_rates")) == len(first_versions) + (1 if len(order) > 1 else 0)
-    got, want = store.read("covid_19_rates"), rates.replay(d, r)
+    got, want = refresh.rates_table(store), rates.replay(d, r)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
 
@@ -49,7 +50,7 @@ def test_refresh_after_a_full_load_and_with_a_new_checkpoint(spark, sf0001):
         landing = tempfile.mkdtemp(prefix="landing-")
         _land(r, landing, ids)
         refresh.run_rates_refresh(spark, landing, d, store, f"{store.root}/_ckpt{late}").awaitTermination()
-    got = store.read("covid_19_rates")
+    got = refresh.rates_table(store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
@@ -72,7 +73,7 @@ def test_broken_and_unlisted_files_stop_the_run_and_are_read_again(spark, sf0001
     with open(path, "w") as f:
         f.write(whole)
     run(d)
-    assert store.read("covid_19_rates").count() > 0
+    assert refresh.rates_table(store).count() > 0
 
 
 def test_vaccination_stream_equals_batch(spark, sf0001):
@@ -118,10 +119,99 @@ def test_daily_refresh_matches_batch_pipeline(spark, sf0001):
     store = refresh.run_daily_refresh(
         spark, feed_landing=f"{feed_landing}", manifest=d, vaccination_landing=os.path.join(vacc_landing, "batch*"),
         profiles=prof, code_map=cm, shapes=shp, root=tempfile.mkdtemp(prefix="daily-"),
-        now=global_table.DEFAULT_NOW,
+        now=global_table.DEFAULT_NOW, vaccination_format="parquet",
     )
     got = store.read(refresh.GLOBAL_TABLE)
     empty = spark.createDataFrame([], global_table.build(rates.replay(d, r), prof, vaccinations.prepare(v, cm), centroids(shp)).schema)
     want = global_table.update(empty, rates.replay(d, r), prof, vaccinations.prepare(v, cm), centroids(shp))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+WEEKS = ("2021-01", "2021-02")
+FEED = [  # made up: (delivery, kind, delivered on day, records of (country code, week, count))
+    (1, "full", 1, [("AAA", 0, 10), ("BBB", 0, 20), ("BBB", 1, 21)]),
+    (2, "daily", 2, [("AAA", 0, 11), ("CCC", 1, 30)]),
+    (3, "full", 4, [("AAA", 0, 12), ("AAA", 1, 13), ("DDD", 0, 40)]),
+    (4, "daily", 5, [("BBB", 1, 22), ("AAA", 1, 14)]),
+    (5, "daily", 5, [("AAA", 1, 15), ("EEE", 0, 50)]),
+    (6, "daily", 3, [("CCC", 0, 31), ("DDD", 0, 41)]),
+    (7, "daily", 6, []),
+]
+
+
+def _made_up_feed(spark, folder):
+    record = lambda code, week, n: {"country": code, "country_code": code, "indicator": "cases", "year_week": WEEKS[week],
+                                    "population": 1000, "weekly_count": n}
+    def land(deliveries):
+        for d, _, _, rows in FEED:
+            if d in deliveries:
+                with open(os.path.join(folder, f"weekly_counts_{d}.json"), "w") as fh:
+                    json.dump([record(*r) for r in rows], fh)
+    day = lambda n: dt.datetime(2021, 3, n)
+    manifest = spark.createDataFrame([(d, kind, day(at)) for d, kind, at, _ in FEED],
+                                     "delivery_id long, kind string, delivered_at timestamp_ntz")
+    rows = [(d, i, *[record(*r).get(c) for c in FEED_COLUMNS]) for d, _, _, rs in FEED for i, r in enumerate(rs)]
+    rows = [tuple(float(v) if c == "weekly_count" else v for c, v in zip(FEED_RECORD_SCHEMA.names, r)) for r in rows]
+    return land, manifest, spark.createDataFrame(rows, FEED_RECORD_SCHEMA)
+
+
+@pytest.mark.parametrize("runs", [
+    [[1, 2, 3, 4, 5, 6, 7]],
+    [[4, 5], [3]],              # a full delivery lands after newer daily ones
+    [[3], [6, 2], [1]],         # daily and full deliveries older than the full load
+    [[5], [4], [1, 3]],         # two deliveries of one moment, the later first
+    [[7, 6], [5, 2], [4, 3, 1]],
+])
+def test_stream_equals_replay_in_any_order(spark, runs):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    land, manifest, records = _made_up_feed(spark, landing)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="rates-"))
+    landed = []
+    for ids in runs:
+        landed += ids
+        land(ids)
+        refresh.run_rates_refresh(spark, landing, manifest, store, f"{store.root}/_ckpt").awaitTermination()
+        want = rates.replay(manifest.where(F.col("delivery_id").isin(landed)), records)
+        assert sorted(refresh.rates_table(store).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def _land_csv(rows, folder, name, columns):
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write(",".join(columns) + "\n")
+        for r in rows:
+            fh.write(",".join("" if r.get(c) is None else str(r[c]) for c in columns) + "\n")
+
+
+def test_daily_run_is_the_same_however_files_are_grouped(spark):
+    # made-up countries, codes and vaccination figures
+    profiles = spark.createDataFrame([("AAA", "NORTH ", 5)], "country string, region string, area_sq_mi long")
+    for c in PROFILE_COLUMNS:
+        if c not in profiles.columns:
+            profiles = profiles.withColumn(c, F.lit(None).cast(PROFILE_TYPES[c]))
+    codes = spark.createDataFrame([("AA", "AAA"), ("BB", "BBB")], "iso2 string, iso3 string")
+    shapes = spark.createDataFrame([], SHAPES_SCHEMA)
+    columns = list(VACCINATION_COLUMNS)
+    figures = [{"date": "2021-01-08", "location_key": "AA", "new_persons_vaccinated": 5}, {"date": "2021-01-08", "location_key": "AA_1", "new_persons_vaccinated": 7},
+               {"date": "2021-01-15", "location_key": "BB", "cumulative_persons_vaccinated": 9}, {"date": "bad", "location_key": "BB", "new_persons_vaccinated": 1}]
+    csv_files = {"a.csv": (figures[:1], columns), "b.csv": (figures[1:2], columns[::-1]), "c c.csv": (figures[2:], [*columns[3:], "more", *columns[:3]])}
+
+    def run(groups):
+        feed, csv = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="csv-")
+        land, manifest, _ = _made_up_feed(spark, feed)
+        root = tempfile.mkdtemp(prefix="daily-")
+        for deliveries, files in groups:
+            land(deliveries)
+            for f in files:
+                _land_csv(csv_files[f][0], csv, f, csv_files[f][1])
+            store = refresh.run_daily_refresh(spark, feed_landing=feed, manifest=manifest, vaccination_landing=csv, profiles=profiles,
+                                              code_map=codes, shapes=shapes, root=root, retries=0)
+        return sorted(store.read(refresh.GLOBAL_TABLE).collect(), key=repr)
+
+    whole = run([([1, 2, 3, 4, 5, 6, 7], list(csv_files))])
+    assert whole == run([([4, 7], ["c c.csv"]), ([3, 1], []), ([], ["b.csv", "a.csv"]), ([2, 5, 6], []), ([], [])])
+    found = {(r.country_code, str(r.date)): r for r in whole}
+    assert set(found) == {("AAA", "2021-01-08"), ("AAA", "2021-01-15"), ("BBB", "2021-01-15"), ("DDD", "2021-01-08"), ("EEE", "2021-01-08")}
+    assert found["AAA", "2021-01-08"].new_persons_vaccinated == 12 and found["AAA", "2021-01-08"].region == "NORTH "
+    assert found["BBB", "2021-01-15"].cumulative_persons_vaccinated == 9
+    assert {r.updated_at for r in whole} == {dt.datetime(2021, 3, 6)}

@@ -74,12 +74,11 @@ def test_quality_counts(spark):
     assert out[None].rows == 1 and out[None].bad_dates == 1
 
 
-def test_approx_distinct_within_bound(spark, sf001):
+def test_distinct_locations_are_exact(spark, sf001):
     from indicast import jobs
 
     v = jobs.vaccination_rows(spark, sf001)
-    approx = {r.prefix: r.distinct_locations for r in V.approx_distinct_locations(v).collect()}
+    counted = {r.prefix: r.distinct_locations for r in V.distinct_locations(v).collect()}
     exact = {r.prefix: r.n for r in v.groupBy(F.substring_index("location_key", "_", 1).alias("prefix"))
              .agg(F.countDistinct("location_key").alias("n")).collect()}
-    for k, n in exact.items():
-        assert abs(approx[k] - n) <= 0.05 * n
+    assert counted == exact
