@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicast.plans import countries, feed_audit, global_table, rates, reports, vaccinations
+from indicast.plans import analysis, countries, feed_audit, global_table, history, matching, rates, reports, vaccinations
 from indicast.schemas import GLOBAL_SCHEMA, PROFILE_TYPES, RATES_SCHEMA
 from indicast.session import run_dir
 from indicast.sinks.jdbc import replace_jdbc_table
@@ -186,6 +186,23 @@ def create_typed_rates_table(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def rates_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rates_history(deliveries(spark, folder), records(spark, folder))
+
+
+def nowcast_weekly_counts(spark: SparkSession, folder: str, final_after: int = 8) -> DataFrame:
+    return history.nowcast(deliveries(spark, folder), records(spark, folder), final_after)
+
+
+def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return history.delivery_lag(deliveries(spark, folder), records(spark, folder))
+
+
+def repair_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    r = records(spark, folder)
+    return matching.repair_records(r, matching.country_codes(r))
+
+
 # ---------------------------------------------------------------- vaccinations
 def prepare_vaccinations(spark: SparkSession, folder: str) -> DataFrame:
     return vaccinations.prepare(vaccination_rows(spark, folder), code_map(spark, folder))
@@ -337,6 +354,25 @@ def approx_weekly_count_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return reports.weekly_count_quantiles(current_rates(spark, folder))
 
 
+def match_country_names(spark: SparkSession, folder: str) -> DataFrame:
+    unmatched = unmatched_countries(spark, folder).where("country IS NOT NULL")
+    return matching.match_names(unmatched, profiles(spark, folder))
+
+
+# ---------------------------------------------------------------- analyses
+def vaccination_weekly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.weekly_rates_per_100k(weekly_vaccination_totals(spark, folder), current_rates(spark, folder))
+
+
+def fatality_by_vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    vaccinated = analysis.fully_vaccinated_by_day(vaccination_rows(spark, folder), code_map(spark, folder))
+    return analysis.fatality_by_coverage(latest_rates_by_key(spark, folder), vaccinated)
+
+
+def attribute_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.attribute_correlations(country_attributes_numeric(spark, folder), latest_rates_by_key(spark, folder))
+
+
 # ---------------------------------------------------------------- JDBC
 def write_jdbc_rates(spark: SparkSession, folder: str, url: str | None = None,
                      table: str = RATES_TABLE) -> DataFrame:

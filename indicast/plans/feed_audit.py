@@ -17,6 +17,7 @@ from indicast.plans.rates import FULL_LOAD_SQL
 from indicast.schemas import FEED_COLUMNS, ROLLUP_COUNTRY
 
 FEED_KEY = ["country_code", "year_week", "indicator"]
+COUNTRY_CODE_PATTERN = r"^[A-Z]{3}\z"
 
 
 def _records_in_order(deliveries: DataFrame, records: DataFrame) -> DataFrame:
@@ -158,28 +159,27 @@ def _not_whole(c: Column) -> Column:
     return c.isNotNull() & (F.isnan(c) | (c != F.floor(c)))
 
 
+def record_format_rules() -> dict[str, Column]:
+    """What is wrong with a record's week, indicator or code: true when broken.
+    The roll-up row may have a NULL code."""
+    code = F.col("country_code")
+    return {
+        "bad_year_week": ~is_valid_year_week("year_week"),
+        "bad_indicator": ~F.coalesce(F.col("indicator").isin("cases", "deaths"), F.lit(False)),
+        "bad_code": F.when(code.isNull(), ~F.col("country").eqNullSafe(F.lit(ROLLUP_COUNTRY))).otherwise(
+            ~code.rlike(COUNTRY_CODE_PATTERN)),
+    }
+
+
 def quarantine_reasons(records: DataFrame) -> DataFrame:
     """One row per record and rule it breaks: bad_year_week, bad_indicator,
-    bad_code, fractional_count, negative_count.  NULL counts break no count
-    rule; the roll-up row may have a NULL code."""
-    code = F.col("country_code")
-    rules = [
-        ("bad_year_week", ~is_valid_year_week("year_week")),
-        ("bad_indicator", ~F.coalesce(F.col("indicator").isin("cases", "deaths"), F.lit(False))),
-        (
-            "bad_code",
-            F.when(code.isNull(), ~F.col("country").eqNullSafe(F.lit(ROLLUP_COUNTRY))).otherwise(
-                ~code.rlike(r"^[A-Z]{3}\z")
-            ),
-        ),
-        ("fractional_count", _not_whole(F.col("weekly_count")) | _not_whole(F.col("cumulative_count"))),
-        (
-            "negative_count",
-            F.coalesce(F.col("weekly_count") < 0, F.lit(False)) | F.coalesce(F.col("cumulative_count") < 0, F.lit(False)),
-        ),
-    ]
+    bad_code, fractional_count, negative_count.  NULL counts break no count rule."""
+    rules = record_format_rules() | {
+        "fractional_count": _not_whole(F.col("weekly_count")) | _not_whole(F.col("cumulative_count")),
+        "negative_count": F.coalesce(F.col("weekly_count") < 0, F.lit(False)) | F.coalesce(F.col("cumulative_count") < 0, F.lit(False)),
+    }
     reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
+        F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]), lambda x: x.isNotNull()
     )
     return records.select("delivery_id", "record_pos", F.explode(reasons).alias("reason"))
 

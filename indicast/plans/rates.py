@@ -122,11 +122,12 @@ def _with_delivery(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return records.join(deliveries.select(*DELIVERY_COLUMNS), "delivery_id")
 
 
-def _delivered_rows(deliveries: DataFrame, records: DataFrame, dedup_keys: Sequence[str],
-                    normalize_full_keys: bool) -> DataFrame:
-    """What each delivery would store, with its ``delivered_at`` as ``updated_at``."""
+def delivered_rows(deliveries: DataFrame, records: DataFrame, dedup_keys: Sequence[str] = DEFAULT_DEDUP_KEYS,
+                   normalize_full_keys: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """What each delivery would store, with its ``delivered_at`` as ``updated_at``;
+    ``keep`` names further columns of the records."""
     rows = clean_records(_with_delivery(records, deliveries), normalize_full_keys).repartition("country_code", "date")
-    return first_per_delivery(rows, dedup_keys).withColumn("updated_at", F.col("delivered_at")).select(*STORED_COLUMNS)
+    return first_per_delivery(rows, dedup_keys).withColumn("updated_at", F.col("delivered_at")).select(*STORED_COLUMNS, *keep)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def replay(
     exactly: a NULL code from the full file and a ``''`` code from daily files
     are different keys.
     """
-    rows = _delivered_rows(effective_deliveries(deliveries, as_of), records, dedup_keys, normalize_full_keys)
+    rows = delivered_rows(effective_deliveries(deliveries, as_of), records, dedup_keys, normalize_full_keys)
     return _latest(rows).select(*RATES_COLUMNS)
 
 
@@ -170,7 +171,7 @@ def apply_deliveries(
     without a ``delivery_id`` is ordered by its ``updated_at`` alone.
     """
     rows = stored.select(*STORED_COLUMNS).unionByName(
-        _delivered_rows(deliveries.select(*DELIVERY_COLUMNS), records, dedup_keys, normalize_full_keys))
+        delivered_rows(deliveries.select(*DELIVERY_COLUMNS), records, dedup_keys, normalize_full_keys))
     if last_full is not None:
         at, delivery = _as_ntz(last_full[0]), F.lit(last_full[1]).cast("long")
         rows = rows.where((F.col("updated_at") > at) | (
@@ -226,15 +227,20 @@ def _zero_if_null(name: str) -> Column:
 
 
 def delivery_epochs(deliveries: DataFrame) -> DataFrame:
-    """Per delivery, the order of the last full delivery at or before it.
+    """Per delivery, the order of the last full delivery at or before it
+    (``epoch``) and the time of the next one (``replaced_at``).
 
-    Full extracts are rare (typically one), so they are matched with a range
-    condition.
+    Full extracts are rare (typically one), so each delivery carries the list
+    of them.
     """
-    d = deliveries.select(*DELIVERY_COLUMNS).withColumn("__ord", delivery_order())
-    fulls = d.where(F.col("kind") == "full").select(F.col("__ord").alias("__full"))
-    j = d.join(fulls, F.col("__full") <= F.col("__ord"), "left")
-    return j.groupBy("delivery_id").agg(F.max("__full").alias("epoch"))
+    d = deliveries.select(*DELIVERY_COLUMNS)
+    fulls = F.coalesce(d.where(F.col("kind") == "full").select(F.collect_set(delivery_order())).scalar(), F.array())
+    with_fulls = d.withColumn("__fulls", fulls)
+    return with_fulls.select(
+        "delivery_id",
+        F.array_max(F.filter("__fulls", lambda full: full <= delivery_order())).alias("epoch"),
+        F.array_min(F.filter("__fulls", lambda full: full > delivery_order()))["t"].alias("replaced_at"),
+    )
 
 
 def change_counts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
