@@ -1,8 +1,9 @@
 """The corpus operators as queries over a folder of tables.
 
-Each function takes (spark, folder) and reads ``<folder>/documents.parquet``,
-``pages.parquet`` or ``embeddings.parquet`` whole.  The operators keep texts, spans and positions; the queries report
-them per document, with digests where a column would repeat a whole text.
+Each function takes (spark, folder) and reads ``documents.parquet``,
+``pages.parquet`` or ``embeddings.parquet`` in the folder whole.  The operators
+keep texts, spans and positions; the queries report them per row, with digests
+where a column would repeat a whole text.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from indicast.llm import (bpe, exact_dedup, fingerprints, line_dedup, packing, secret_scan, sharding, simhash,
                           substring_dedup, toxicity, warc_archive, whitening)
-from indicast.llm.common import read_documents
+from indicast.llm.common import read_documents, stored
 from indicast.session import run_dir
 
 FOLDS = 5
@@ -35,9 +36,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_examples(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, text, toxic`` of the labelled documents that may be learned from."""
+    """``doc_id, text, toxic`` of the labelled documents to learn from.
+
+    They are chosen by id before any text is read, and stored, so that Spark can
+    see how few they are."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    chosen = stored(toxicity.choose_examples(labels.join(docs.select("doc_id"), "doc_id", "left_semi")), "chosen-examples")
+    return docs.select("doc_id", "text").join(chosen, "doc_id")
 
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +57,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     scored = toxicity.score_documents(docs, F.col("doc_id"), F.col("text"), labelled_examples(spark, docs, folder))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest", "neighbours")
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest", "neighbours", "evidence")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from indicast.llm.common import stored
 
@@ -37,6 +38,7 @@ MIN_EXAMPLES = 5         # a term must occur in as many examples
 MIN_Z = 6.0              # and differ by as many standard errors
 STEMS = (4, 5, 6, 7)     # lengths of word beginnings
 NEIGHBOURS = 25
+EVIDENCE = 5
 BLOCK = 64
 WORD = re.compile(r"\w+")
 
@@ -113,18 +115,20 @@ class BlockMaxIndex:
 
     idf: np.ndarray
     labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    ids: list = field(default_factory=list)
     postings: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     best: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     blank: float = 0.0
     steps: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
-    def build(cls, examples: list[tuple[list[int], list[int], int]], idf: np.ndarray) -> BlockMaxIndex:
+    def build(cls, examples: list[tuple], idf: np.ndarray) -> BlockMaxIndex:
+        """``examples`` are terms, counts, label and, for evidence, an id."""
         # like examples share blocks, so that bounds are tight
         told = sorted((e for e in examples if e[0]), key=lambda e: (e[0], e[1], e[2]))
-        index = cls(idf, np.array([e[2] for e in told], float))
+        index = cls(idf, np.array([e[2] for e in told], float), [e[3] if len(e) > 3 else None for e in told])
         rows: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for i, (terms, counts, _) in enumerate(told):
+        for i, (terms, counts, *_) in enumerate(told):
             for t, w in zip(terms, unit_vector(terms, counts, idf), strict=True):
                 rows[t].append((i, w))
         for t, found in rows.items():
@@ -136,7 +140,7 @@ class BlockMaxIndex:
         everyone = sum(e[2] for e in examples) / max(1, len(examples))
         index.blank = (sum(blank) + everyone) / (len(blank) + 1)
         if len(told):
-            votes = np.array([index.vote(*index.nearest(t, c, skip=i)) for i, (t, c, _) in enumerate(told)])
+            votes = np.array([index.vote(*index.nearest(t, c, skip=i)) for i, (t, c, *_) in enumerate(told)])
             index.steps = _monotone(votes, index.labels)
         return index
 
@@ -171,12 +175,13 @@ class BlockMaxIndex:
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         return float((cosine @ self.labels[found] + 0.5 * self.blank) / (cosine.sum() + 0.5))
 
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, float, int]:
-        """(calibrated score, similarity of the nearest example, neighbours)."""
+    def score(self, terms: list[int], counts: list[int]) -> tuple[float, float, int, list]:
+        """(calibrated score, similarity of the nearest example, neighbours, ids of the nearest)."""
         if not terms or self.steps is None:
-            return self.blank, 0.0, 0
+            return self.blank, 0.0, 0, []
         found, cosine = self.nearest(terms, counts)
-        return float(np.interp(self.vote(found, cosine), *self.steps)), float(cosine[0]) if len(cosine) else 0.0, len(found)
+        score = float(np.interp(self.vote(found, cosine), *self.steps))
+        return score, float(cosine[0]) if len(cosine) else 0.0, len(found), [self.ids[i] for i in found[:EVIDENCE]]
 
 
 def _monotone(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,12 +197,19 @@ def _monotone(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5) / (p[2] + 1) for p in pools])
 
 
+def choose_examples(labelled: DataFrame) -> DataFrame:
+    """At most MAX_EXAMPLES rows with a label, by the hash of their ``doc_id``."""
+    return labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+
+
 def score_documents(docs: DataFrame, doc_id: Column, text: Column, examples: DataFrame) -> DataFrame:
-    """``doc_id, score, nearest, neighbours``: one row per input row.
+    """``doc_id, score, nearest, neighbours, evidence``: one row per input row.
 
-    ``examples`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    ``examples`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1).  ``evidence``
+    are the ids of the EVIDENCE nearest examples, ``nearest`` the cosine of the
+    first, ``neighbours`` the number of examples that voted.
     """
-    chosen = stored(examples.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    chosen = stored(choose_examples(examples)
                     .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")),
                     "examples").repartition(64)
     terms = telling_terms(chosen)
@@ -208,12 +220,12 @@ def score_documents(docs: DataFrame, doc_id: Column, text: Column, examples: Dat
     for r in counted:
         idf[r["t"]] = np.log((1.0 + n) / (1.0 + r["n"])) + 0.1
     labelled = term_vectors(chosen, F.struct("doc_id", "toxic"), F.col("text"), terms).select(
-        "terms", "counts", F.col("doc_id.toxic").alias("toxic")).collect()
-    index = BlockMaxIndex.build([(r["terms"], r["counts"], r["toxic"]) for r in labelled], idf)
+        "terms", "counts", F.col("doc_id.toxic").alias("toxic"), "doc_id.doc_id").collect()
+    index = BlockMaxIndex.build([(r["terms"], r["counts"], r["toxic"], r["doc_id"]) for r in labelled], idf)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple[float, float, int]] = {}
+        known: dict[tuple, tuple[float, float, int, list]] = {}
         for batch in batches:
             out = []
             for t, c in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
@@ -223,10 +235,12 @@ def score_documents(docs: DataFrame, doc_id: Column, text: Column, examples: Dat
                         known.clear()
                     known[key] = shared.value.score(t, c)
                 out.append(known[key])
-            score, nearest, many = zip(*out, strict=True) if out else ((), (), ())
+            score, nearest, many, evidence = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(score, pa.float64()), pa.array(nearest, pa.float64()), pa.array(many, pa.int32())],
-                ["doc_id", "score", "nearest", "neighbours"])
+                [batch.column(0), pa.array(score, pa.float64()), pa.array(nearest, pa.float64()), pa.array(many, pa.int32()),
+                 pa.array(evidence, pa.list_(id_type))], ["doc_id", "score", "nearest", "neighbours", "evidence"])
 
     kind = vectors.schema["doc_id"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"doc_id {kind}, score double, nearest double, neighbours int")
+    id_type = to_arrow_type(chosen.schema["doc_id"].dataType)
+    of = chosen.schema["doc_id"].dataType.simpleString()
+    return vectors.mapInArrow(run, f"doc_id {kind}, score double, nearest double, neighbours int, evidence array<{of}>")
