@@ -27,7 +27,8 @@ from indicast.llm.queries import labelled_examples, repository
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     scored = toxicity.score_documents(docs, F.col("doc_id"), F.col("text"), labelled_examples(spark, docs, folder))
-    return docs.join(scored.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(DOCUMENT_COLUMNS)
+    toxic = stored(scored.where("score >= 0.5").select("doc_id"), "toxic-ids")  # so that Spark can see their size
+    return docs.join(toxic, "doc_id", "left_anti").select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
