@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicast.plans import analysis, countries, feed_audit, global_table, history, matching, rates, reports, vaccinations
+from indicast.plans import analysis, countries, feed_audit, global_table, history, matching, panel, rates, reports, vaccinations
 from indicast.schemas import GLOBAL_SCHEMA, PROFILE_TYPES, RATES_SCHEMA
 from indicast.session import run_dir
 from indicast.sinks.jdbc import replace_jdbc_table
@@ -172,7 +172,7 @@ def reconcile_written_table(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "reconcile_written_table")
     loaded = rates.load_full(deliveries(spark, folder), records(spark, folder))
     path = store.write(RATES_TABLE, loaded)
-    return reconcile(spark, loaded, spark.read.parquet(path))
+    return reconcile(loaded, spark.read.parquet(path))
 
 
 def create_typed_rates_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +373,24 @@ def attribute_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.attribute_correlations(country_attributes_numeric(spark, folder), latest_rates_by_key(spark, folder))
 
 
+# ---------------------------------------------------------------- tables for analysts
+def country_vaccination_series(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.vaccination_series(vaccination_rows(spark, folder), code_map(spark, folder))
+
+
+def country_week_panel(spark: SparkSession, folder: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Replace the panel of countries and weeks in ``store``."""
+    rows = panel.country_weeks(latest_rates_by_key(spark, folder), country_vaccination_series(spark, folder))
+    return spark.read.parquet(_write_checked(store or _store(spark, "country_week_panel"), "country_week_panel", rows))
+
+
+def build_country_dimension(spark: SparkSession, folder: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Replace the table of countries in ``store``."""
+    rows = panel.country_dimension(latest_rates_by_key(spark, folder), country_attributes_numeric(spark, folder),
+                                   code_map(spark, folder), country_centroids(spark, folder))
+    return spark.read.parquet(_write_checked(store or _store(spark, "country_dimension"), "countries", rows))
+
+
 # ---------------------------------------------------------------- JDBC
 def write_jdbc_rates(spark: SparkSession, folder: str, url: str | None = None,
                      table: str = RATES_TABLE) -> DataFrame:

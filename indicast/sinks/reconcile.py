@@ -4,26 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def reconcile(spark: SparkSession, written: DataFrame, read_back: DataFrame) -> DataFrame:
+def reconcile(written: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row: source_rows, table_rows, missing_rows, extra_rows.
 
     ``missing_rows`` counts written rows with no equal row in the table and
     ``extra_rows`` the reverse, as multisets over all columns with NULL equal
-    to NULL (``exceptAll``).  A faithful write gives 0 and 0.
+    to NULL.  A faithful write gives 0 and 0.  Equal rows of both sides are
+    counted together, so each side is read once.
     """
     cols = written.columns
-    back = read_back.select(*cols)
-    src = written.select(*cols)
-    return spark.range(1).select(
-        src.select(F.count(F.lit(1))).scalar().alias("source_rows"),
-        back.select(F.count(F.lit(1))).scalar().alias("table_rows"),
-        src.exceptAll(back).select(F.count(F.lit(1))).scalar().alias("missing_rows"),
-        back.exceptAll(src).select(F.count(F.lit(1))).scalar().alias("extra_rows"),
-    )
+    both = written.select(*cols, F.lit(1).alias("__written"), F.lit(0).alias("__stored")).unionAll(
+        read_back.select(*cols, F.lit(0), F.lit(1)))
+    per_row = both.groupBy(*cols).agg(F.sum("__written").alias("w"), F.sum("__stored").alias("s"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return per_row.agg(
+        total(F.col("w")).alias("source_rows"), total(F.col("s")).alias("table_rows"),
+        total(F.greatest(F.col("w") - F.col("s"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("s") - F.col("w"), F.lit(0))).alias("extra_rows"))
 
 
 def fingerprint(columns: list[str]) -> list[Column]:
@@ -52,6 +53,6 @@ def write_verified(write, df: DataFrame) -> str:
     back = spark.read.parquet(path).select(*df.columns)
     got = back.agg(*fingerprint(df.columns)).first().asDict()
     if any(sent[k] != got[k] for k in ("rows", "h1", "h2")):
-        detail = reconcile(spark, df, back).first().asDict()
+        detail = reconcile(df, back).first().asDict()
         raise RuntimeError(f"read-back of {path} differs from the written rows: {detail}")
     return path
