@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from indicast.llm.common import stored
 
 TRIE_BYTES = 64 << 20
+NODE_BYTES = 300        # of a node besides its label: the object, its edges and its place in its parent's
 
 
 class Node:
@@ -65,13 +66,14 @@ class PatriciaTrie:
             if child is None:
                 child = Node(text[at:])
                 node.edges[text[at]] = child
-                self.held += len(text) - at
+                self.held += len(text) - at + NODE_BYTES
             elif not text.startswith(child.label, at):
                 shared = _common(child.label, text, at)
                 upper = Node(child.label[:shared])
                 child.label = child.label[shared:]
                 upper.edges[child.label[0]] = child
                 node.edges[text[at]] = child = upper
+                self.held += NODE_BYTES
             node, at = child, at + len(child.label)
         node.owner = self._better(node.owner, owner)
         node.copies += copies
@@ -90,7 +92,7 @@ class PatriciaTrie:
         size, open_ = 0, [node]
         while open_:
             node = open_.pop()
-            size += len(node.label)
+            size += len(node.label) + NODE_BYTES
             open_ += node.edges.values()
         return size
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -127,7 +128,7 @@ def test_exact_duplicates(docs, keep, best):
 
 
 def test_trie_gives_up_subtrees_when_full():
-    trie, out = exact_dedup.PatriciaTrie(largest=False, limit=200), []
+    trie, out = exact_dedup.PatriciaTrie(largest=False, limit=200 + 5 * exact_dedup.NODE_BYTES), []
     rows = [(bytes([65 + i % 7]) * (i % 40), i) for i in range(500)]
     for text, i in rows:
         trie.insert(text, i, 1)
@@ -138,6 +139,18 @@ def test_trie_gives_up_subtrees_when_full():
     assert {t: min(i for x, i, _ in out if x == t) for t, _, _ in out} == {t: min(i for x, i in rows if x == t) for t, _ in rows}
 
 
+def test_trie_counts_the_memory_of_short_texts():
+    texts = [f"{i * 7919:08d}".encode() for i in range(20_000)]
+    tracemalloc.start()
+    trie = exact_dedup.PatriciaTrie(largest=False)
+    for i, text in enumerate(texts):
+        trie.insert(text, i, 1)
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert 0.7 * used < trie.held < 2 * used
+    assert trie.held == trie._size(trie.root) - exact_dedup.NODE_BYTES
+
+
 def test_byte_level_ids_and_round_trip(docs):
     from tokenizers import Tokenizer
 
