@@ -266,13 +266,13 @@ def repeated_spans(rows: DataFrame, most: int = BATCH_STRINGS) -> DataFrame:
     def with_hits(places: DataFrame) -> DataFrame:
         return rows.join(places.groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("hits")), "id")
 
-    near = with_hits(differing.join(F.broadcast(common), "anchor", "left_anti")).mapInArrow(
+    near = with_hits(differing.join(common, "anchor", "left_anti")).mapInArrow(
         _surroundings, "anchor bigint, near binary, id bigint, low bigint")
     compared = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "id bigint, start bigint, end bigint")
     if common.isEmpty():
         return copies.union(compared)
-    return copies.union(compared).union(_repeats_by_digest(with_hits(differing.join(F.broadcast(common), "anchor", "left_semi"))))
+    return copies.union(compared).union(_repeats_by_digest(with_hits(differing.join(common, "anchor", "left_semi"))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
