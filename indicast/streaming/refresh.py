@@ -41,16 +41,32 @@ _STORED_RATES = T.StructType([*RATES_SCHEMA.fields, T.StructField("delivery_id",
 log = logging.getLogger(__name__)
 
 
+def landed_records(spark: SparkSession, landing: str, id_pattern: str = DEFAULT_ID_PATTERN,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the records of each delivery file that lands."""
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return parse_records(reader.load(landing).select(
+        delivery_of_file(id_pattern).alias("delivery_id"), delivered_records(F.col("value")).alias("records")))
+
+
+def listed_deliveries(batch: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The manifest's rows of a batch's deliveries; an unlisted one is an error."""
+    ids = batch.select("delivery_id").distinct().join(manifest, "delivery_id", "left")
+    rows = ids.collect()
+    if unlisted := [r["delivery_id"] for r in rows if r["kind"] is None]:
+        raise LookupError(f"deliveries missing from the manifest: {unlisted[:5]}")
+    return batch.sparkSession.createDataFrame(rows, ids.schema)
+
+
 def _apply_batch(store: SnapshotStore, checkpoint: str, manifest: DataFrame, after_batch: Callable[[int], None] | None,
                  dedup_keys, normalize_full_keys: bool):
     def apply(batch: DataFrame, batch_id: int) -> None:
         mark = batch_mark(store.spark, checkpoint, batch_id)
         if store.has(RATES_TABLE, mark):
             return
-        ids = batch.select("delivery_id").distinct().join(manifest, "delivery_id", "left")
-        deliveries = store.spark.createDataFrame(ids.collect(), ids.schema)
-        if unlisted := deliveries.where("kind IS NULL").take(5):
-            raise LookupError(f"deliveries missing from the manifest: {[r[0] for r in unlisted]}")
+        deliveries = listed_deliveries(batch, manifest)
         progress = add_deliveries(store, RATES_TABLE, deliveries)
         stored = store.read_or(RATES_TABLE, store.spark.createDataFrame([], _STORED_RATES))
         store.write(RATES_TABLE, rates.apply_deliveries(
@@ -73,11 +89,7 @@ def run_rates_refresh(spark: SparkSession, landing: str, manifest: DataFrame, st
     delivery in a file's path.  ``after_batch`` runs after each committed table
     version (e.g. to refresh the global table).
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = parse_records(reader.load(landing).select(
-        delivery_of_file(id_pattern).alias("delivery_id"), delivered_records(F.col("value")).alias("records")))
+    records = landed_records(spark, landing, id_pattern, max_files_per_trigger)
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _apply_batch(store, checkpoint, manifest.select(*rates.DELIVERY_COLUMNS), after_batch, dedup_keys, normalize_full_keys)
     )
