@@ -6,9 +6,9 @@ earlier: in a document with a smaller id, or before it in the same document.
 Every string of WIDTH bytes holds at least one anchor, a run of ANCHOR bytes
 whose hash is the smallest around it, and equal strings hold equal anchors.  So
 only the surroundings of anchors that occur more than once are looked at.  Equal
-surroundings are first reduced to their earliest occurrence; the others are
-removed whole.  The differing ones are dealt out by anchor, and their suffixes
-are ordered in shards: each shard sorts its own and keeps the Burrows-Wheeler
+surroundings are first reduced to their earliest occurrence, within each task
+before the shuffle and then in all; the others are removed whole.  The differing
+ones are dealt out by anchor, and their suffixes are ordered in shards: each shard sorts its own and keeps the Burrows-Wheeler
 transform.  The shards' orders are then merged by refining their interleave
 symbol by symbol from the transforms alone.  In the end, suffixes whose next
 WIDTH bytes are equal lie in one interval, and all but the earliest of an
@@ -36,9 +36,11 @@ from indicast.llm.common import stored
 
 WIDTH = 100
 ANCHOR = 32              # a power of two
+REACH = WIDTH - ANCHOR   # how far a string of WIDTH bytes extends beyond its anchor
 STEP = 4                 # bytes in a symbol; divides WIDTH
 SHARD_STRINGS = 256
 BATCH_STRINGS = 20_000
+BATCH_ANCHORS = 200_000
 
 
 def _sliding(op, values: np.ndarray, width: int) -> np.ndarray:
@@ -51,11 +53,17 @@ def _sliding(op, values: np.ndarray, width: int) -> np.ndarray:
     return op(out[:len(out) - rest], out[rest:]) if rest else out
 
 
+def _low(at: np.ndarray) -> np.ndarray:
+    """Where the surroundings of anchors begin."""
+    return np.maximum(0, at - REACH)
+
+
 def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``anchor, key, low, high`` of each anchor of one text of bytes.
+    """``anchor, key, at, size`` of each anchor of one text of bytes.
 
-    ``low`` and ``high`` bound the surroundings, which hold every string of
-    WIDTH bytes around the anchor; ``key`` is their hash.
+    The surroundings hold every string of WIDTH bytes around the anchor.  They
+    begin REACH bytes before ``at``, where the anchor starts, or with the text,
+    and end ``size`` bytes after it.  ``key`` is their hash.
     """
     if len(data) < WIDTH:
         return (np.zeros(0, np.int64),) * 4
@@ -70,16 +78,16 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
     h = h ^ h >> np.uint64(31)
     h *= np.uint64(0x94D049BB133111EB)
     h ^= h >> np.uint64(32)
-    around = WIDTH - ANCHOR + 1
+    around = REACH + 1
     least = _sliding(np.minimum, h, around)
     edge = np.zeros(around - 1, np.uint64)
     chosen = np.flatnonzero(h == _sliding(np.maximum, np.concatenate([edge, least, edge]), around))
-    low, high = np.maximum(0, chosen + ANCHOR - WIDTH), np.minimum(len(data), chosen + WIDTH)
+    low, high = _low(chosen), np.minimum(len(data), chosen + WIDTH)
     # three overlapping runs of 2 * ANCHOR bytes cover the surroundings
     key = (high - low).astype(np.uint64)
     for start in (low, (low + high - 2 * ANCHOR) // 2, high - 2 * ANCHOR):
         key = (key ^ key >> np.uint64(29) ^ twice[start]) * np.uint64(0x94D049BB133111EB)
-    return h[chosen].view(np.int64), key.view(np.int64), low, high
+    return h[chosen].view(np.int64), key.view(np.int64), chosen, high - chosen
 
 
 def _sorted_shard(strings: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -159,16 +167,45 @@ def _spans(doc: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[first], byte[first], byte[last] + WIDTH
 
 
-PLACE = ["anchor", "key", "id", "low", "high"]
+PLACE = ["anchor", "key", "id", "at", "size"]
+
+
+def _repeats(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first of equal surroundings, and which lie elsewhere than the first.
+
+    ``rows`` are the columns of PLACE, in that order.  Rows that are neither
+    name the first place again.
+    """
+    new = np.concatenate([[True], (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return new, (rows[2] != rows[2, first]) | (_low(rows[3]) != _low(rows[3, first]))
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of all texts.
+
+    Surroundings that repeat others of the same task have no key.  They take
+    any anchor, so that a common one does not gather them in one task.
+    """
+    def out(found: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(found, axis=1)
+        rows = rows[:, np.lexsort((rows[3], rows[2], rows[1], rows[0]))]
+        new, late = _repeats(rows)
+        rows, late = rows[:, new | late], late[new | late]
+        rows[0] = np.where(late, rows[0] ^ rows[2] ^ rows[3], rows[0])
+        return pa.RecordBatch.from_arrays([pa.array(c, mask=late if name == "key" else None) for name, c in zip(PLACE, rows, strict=True)], PLACE)
+
+    found, n = [], 0
     for batch in batches:
-        for row in range(batch.num_rows):
-            anchor, key, low, high = anchors(np.frombuffer(batch.column(1)[row].as_py(), np.uint8))
-            if len(anchor):
-                ids = np.full(len(anchor), batch.column(0)[row].as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, key, ids, low, high)], PLACE)
+        for doc, data in zip(batch.column(0), batch.column(1), strict=True):
+            anchor, key, at, size = anchors(np.frombuffer(data.as_py(), np.uint8))
+            found.append(np.stack([anchor, key, np.full(len(anchor), doc.as_py()), at, size]))
+            n += len(anchor)
+            if n >= BATCH_ANCHORS:
+                yield out(found)
+                found, n = [], 0
+    if n:
+        yield out(found)
 
 
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,15 +217,18 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     def out(rows: np.ndarray, differs: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*(pa.array(rows[i]) for i in (0, 2, 3, 4)), pa.array(np.full(rows.shape[1], differs))],
-                                          ["anchor", "id", "low", "high", "differs"])
+                                          ["anchor", "id", "at", "size", "differs"])
 
     last, met = np.zeros((5, 0), np.int64), False
     for batch in batches:
-        rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in PLACE])], axis=1)
+        known = batch.column("key").is_null().to_numpy(zero_copy_only=False)
+        rows = np.stack([batch.column(c).fill_null(0).to_numpy() for c in PLACE])
+        yield out(rows[:, known], False)
+        rows = np.concatenate([last, rows[:, ~known]], axis=1)
         if not rows.shape[1]:
             continue
-        new = np.concatenate([[True], (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])])
-        yield out(rows[:, ~new], False)
+        new, late = _repeats(rows)
+        yield out(rows[:, late], False)
         firsts = rows[:, new]
         meets = np.concatenate([[met], firsts[0, 1:] == firsts[0, :-1]])
         met = bool(meets[-1])
@@ -202,10 +242,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in range(batch.num_rows):
             doc, text, hits = batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), batch.column(2)[row].values
-            low, high = hits.field("low"), hits.field("high")
-            near = [text[a:b] for a, b in zip(low.to_pylist(), high.to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([hits.field("anchor"), pa.array(near, pa.binary()), pa.array(np.full(len(near), doc)), low],
-                                             ["anchor", "near", "id", "low"])
+            at = hits.field("at").to_numpy()
+            ends = at + hits.field("size").to_numpy()
+            near = [text[a:b] for a, b in zip(_low(at).tolist(), ends.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([hits.field("anchor"), pa.array(near, pa.binary()), pa.array(np.full(len(near), doc)), hits.field("at")],
+                                             ["anchor", "near", "id", "at"])
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +254,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             doc, text, hits = batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
-            starts = sorted({s for hit in hits for s in range(hit["low"], hit["high"] - WIDTH + 1)})
+            starts = sorted({s for hit in hits for s in range(max(0, hit["at"] - REACH), hit["at"] + hit["size"] - WIDTH + 1)})
             found = [hashlib.blake2b(text[s:s + WIDTH], digest_size=16).digest() for s in starts]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(np.full(len(found), doc)), pa.array(starts, pa.int64())],
                                              ["digest", "id", "start"])
@@ -222,8 +263,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by anchor; an anchor's rows are compared together."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        _, near, docs, low = zip(*rows, strict=True)
-        spans = _spans(*_repeated_starts(list(near), np.array(docs), np.array(low)))
+        _, near, docs, at = zip(*rows, strict=True)
+        spans = _spans(*_repeated_starts(list(near), np.array(docs), _low(np.array(at))))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in spans], ["id", "start", "end"])
 
     rows: list[tuple] = []
@@ -255,19 +296,19 @@ def repeated_spans(rows: DataFrame, most: int = BATCH_STRINGS) -> DataFrame:
     ``rows`` has ``id`` (long) and ``data`` (binary).  One task compares at
     most ``most`` surroundings of an anchor.
     """
-    places = rows.mapInArrow(_find_anchors, "anchor bigint, key bigint, id bigint, low bigint, high bigint")
+    places = rows.mapInArrow(_find_anchors, "anchor bigint, key bigint, id bigint, at bigint, size bigint")
     sorted_out = stored(places.repartition("anchor").sortWithinPartitions(*PLACE).mapInArrow(
-        _sort_out, "anchor bigint, id bigint, low bigint, high bigint, differs boolean"), "repeated-anchors")
-    copies = sorted_out.where(~F.col("differs")).select("id", F.col("low").alias("start"), F.col("high").alias("end"))
+        _sort_out, "anchor bigint, id bigint, at bigint, size bigint, differs boolean"), "repeated-anchors")
+    copies = sorted_out.where(~F.col("differs")).select("id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + F.col("size")).alias("end"))
     differing = sorted_out.where("differs")
     # few by their definition: each stands for more than ``most`` rows
     common = stored(differing.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("anchor"), "common-anchors")
 
     def with_hits(places: DataFrame) -> DataFrame:
-        return rows.join(places.groupBy("id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("hits")), "id")
+        return rows.join(places.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "size")).alias("hits")), "id")
 
     near = with_hits(differing.join(common, "anchor", "left_anti")).mapInArrow(
-        _surroundings, "anchor bigint, near binary, id bigint, low bigint")
+        _surroundings, "anchor bigint, near binary, id bigint, at bigint")
     compared = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "id bigint, start bigint, end bigint")
     if common.isEmpty():
@@ -304,7 +345,7 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, most: int = BA
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: one row per input row."""
     rows = docs.select(F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("id"),
                        F.coalesce(text, F.lit("")).cast("binary").alias("data"))
-    spans = repeated_spans(rows, most).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(rows, most).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     done = rows.join(spans, "id", "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
     return done.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))

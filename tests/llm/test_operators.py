@@ -308,10 +308,10 @@ def test_one_large_id_leaves_ranges_even(spark):
     assert after == dict(zip(ids, ids[1:] + ids[:1], strict=True))
 
 
-@pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
-def test_repeated_passages(docs, most):
+def without_repeats(texts) -> dict:
+    """What stays when every string of WIDTH bytes is looked up in all before it."""
     seen, want = set(), {}
-    for i, t in enumerate(texts()):
+    for i, t in enumerate(texts):
         data = (t or "").encode()
         gone = np.zeros(len(data) + 2, int)
         for s in range(len(data) - substring_dedup.WIDTH + 1):
@@ -320,7 +320,31 @@ def test_repeated_passages(docs, most):
             seen.add(w)
         kept = bytes(b for b, g in zip(data, gone[1:-1], strict=True) if not g)
         want[i] = len(data), int(gone.sum()), int((np.diff(gone) == 1).sum()), sha(kept)
-    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(docs, *id_and_text(), most).collect()} == want
+    return want
+
+
+@pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
+def test_repeated_passages(docs, most):
+    found = substring_dedup.remove_repeats(docs, *id_and_text(), most).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == without_repeats(texts())
+
+
+def test_passages_that_end_anywhere_around_an_anchor(spark):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = letters(260)
+    cuts = [sorted(rng.sample(range(261), 2)) for _ in range(150)]
+    made = [letters(rng.randint(0, 90)) + passage[a:b] + letters(rng.randint(0, 90)) for a, b in cuts]
+    made += ["a" * 99, "a" * 150, "a" * 150, "b" * 120, "ab" * 80]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)
+    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(rows, *id_and_text()).collect()} == without_repeats(made)
+
+
+def test_a_repeated_row_is_no_earlier_passage(spark):
+    text = " ".join(map(str, range(200)))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").repartition(3)
+    found = substring_dedup.remove_repeats(rows, *id_and_text()).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, 0), (1, 0), (2, len(text))]
 
 
 def test_empty_tables(empty):
