@@ -8,7 +8,8 @@ whose hash is the smallest around it, and equal strings hold equal anchors.  So
 only the surroundings of anchors that occur more than once are looked at.  Equal
 surroundings are first reduced to their earliest occurrence, within each task
 before the shuffle and then in all; the others are removed whole.  The differing
-ones are dealt out by anchor, and their suffixes are ordered in shards: each shard sorts its own and keeps the Burrows-Wheeler
+ones are dealt out by anchor.  Those that share too few bytes around the anchor
+with any other are left out, and the suffixes of the rest are ordered in shards: each shard sorts its own and keeps the Burrows-Wheeler
 transform.  The shards' orders are then merged by refining their interleave
 symbol by symbol from the transforms alone.  In the end, suffixes whose next
 WIDTH bytes are equal lie in one interval, and all but the earliest of an
@@ -25,7 +26,9 @@ rows without an id come first.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ from indicast.llm.common import stored
 WIDTH = 100
 ANCHOR = 32              # a power of two
 REACH = WIDTH - ANCHOR   # how far a string of WIDTH bytes extends beyond its anchor
+SIDE = REACH // 4
 STEP = 4                 # bytes in a symbol; divides WIDTH
 SHARD_STRINGS = 256
 BATCH_STRINGS = 20_000
@@ -260,11 +264,28 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["digest", "id", "start"])
 
 
+def contexts(anchor: int, near: bytes, at: int) -> list[tuple]:
+    """Runs of bytes around an anchor.
+
+    Surroundings that share a string of WIDTH bytes around the anchor share at
+    least one: each run extends less far than such a string on one side, and
+    by SIDE bytes less in all.
+    """
+    start = min(at, REACH)
+    cuts = [(start - left, start + ANCHOR + REACH - SIDE - left) for left in range(0, REACH, SIDE)]
+    return [(anchor, i, near[a:b]) for i, (a, b) in enumerate(cuts) if a >= 0 and b <= len(near)]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by anchor; an anchor's rows are compared together."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        _, near, docs, at = zip(*rows, strict=True)
-        spans = _spans(*_repeated_starts(list(near), np.array(docs), _low(np.array(at))))
+        around = [[hash(c) for c in contexts(anchor, near, at)] for anchor, near, _, at in rows]
+        often = Counter(chain.from_iterable(around))
+        rows = [row for row, c in zip(rows, around, strict=True) if any(often[x] > 1 for x in c)]
+        spans = (np.zeros(0, np.int64),) * 3
+        if rows:
+            _, near, docs, at = zip(*rows, strict=True)
+            spans = _spans(*_repeated_starts(list(near), np.array(docs), _low(np.array(at))))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in spans], ["id", "start", "end"])
 
     rows: list[tuple] = []
