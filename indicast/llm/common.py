@@ -28,6 +28,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like :func:`stored`, with the rows of each ``key`` in one bucket.
+
+    Later joins and groupings by ``key`` read the buckets in place and do not
+    shuffle these rows again.  There are as many buckets as shuffle partitions.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, label)
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, path=path)
+    return spark.table(name)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))

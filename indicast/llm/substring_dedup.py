@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicast.llm.common import stored
+from indicast.llm.common import stored, stored_by
 
 WIDTH = 100
 ANCHOR = 32              # a power of two
@@ -364,8 +364,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, most: int = BATCH_STRINGS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: one row per input row."""
-    rows = docs.select(F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("id"),
-                       F.coalesce(text, F.lit("")).cast("binary").alias("data"))
+    rows = stored_by(docs.select(F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("id"),
+                                 F.coalesce(text, F.lit("")).cast("binary").alias("data")), "id", "texts-by-id")
     spans = repeated_spans(rows, most).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     done = rows.join(spans, "id", "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
