@@ -43,7 +43,8 @@ REACH = WIDTH - ANCHOR   # how far a string of WIDTH bytes extends beyond its an
 SIDE = REACH // 4
 STEP = 4                 # bytes in a symbol; divides WIDTH
 SHARD_STRINGS = 256
-BATCH_STRINGS = 20_000
+BATCH_STRINGS = 2_000    # compared together: few enough to stay in the processor's cache
+MOST_STRINGS = 20_000    # of one anchor
 BATCH_ANCHORS = 200_000
 
 
@@ -311,7 +312,7 @@ def _repeats_by_digest(near: DataFrame) -> DataFrame:
         "id", "start", (F.col("start") + WIDTH).alias("end"))
 
 
-def repeated_spans(rows: DataFrame, most: int = BATCH_STRINGS) -> DataFrame:
+def repeated_spans(rows: DataFrame, most: int = MOST_STRINGS) -> DataFrame:
     """``id, start, end``: spans of repeated bytes, which may overlap.
 
     ``rows`` has ``id`` (long) and ``data`` (binary).  One task compares at
@@ -362,7 +363,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, most: int = BATCH_STRINGS) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, most: int = MOST_STRINGS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: one row per input row."""
     rows = stored_by(docs.select(F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("id"),
                                  F.coalesce(text, F.lit("")).cast("binary").alias("data")), "id", "texts-by-id")

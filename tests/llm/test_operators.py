@@ -323,7 +323,7 @@ def without_repeats(texts) -> dict:
     return want
 
 
-@pytest.mark.parametrize("most", [substring_dedup.BATCH_STRINGS, 2, 0])
+@pytest.mark.parametrize("most", [substring_dedup.MOST_STRINGS, 2, 0])
 def test_repeated_passages(docs, most):
     found = substring_dedup.remove_repeats(docs, *id_and_text(), most).collect()
     assert {r[0]: tuple(r[1:]) for r in found} == without_repeats(texts())
