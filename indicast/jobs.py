@@ -194,6 +194,10 @@ def nowcast_weekly_counts(spark: SparkSession, folder: str, final_after: int = 8
     return history.nowcast(deliveries(spark, folder), records(spark, folder), final_after)
 
 
+def forecast_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.forecast(latest_rates_by_key(spark, folder))
+
+
 def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return history.delivery_lag(deliveries(spark, folder), records(spark, folder))
 

@@ -86,3 +86,48 @@ def nowcast(deliveries: DataFrame, records: DataFrame, final_after: int = 8) ->
     young = triangle.where((F.col("latest_delay") < final_after) & (F.col("delay_weeks") == F.col("latest_delay")))
     return young.join(growth, F.col("indicator").eqNullSafe(F.col("of")) & (F.col("delay_weeks") == F.col("at")), "left").select(
         *FEED_KEY, "delay_weeks", "weekly_count", "factor", (F.col("weekly_count") * F.col("factor")).alias("expected_count"))
+
+
+SCALES = (0.7, 0.8, 0.9, 1.0, 1.1, 1.2, 1.3)     # growth from one week to the next
+BLENDS = (0.0, 0.3, 0.5)                         # share of the count before the previous one
+SHARPNESS = 10.0                                 # how fast weights fall with past errors
+
+
+def forecast(latest: DataFrame, indicators: Sequence[str] = ("cases", "deaths")) -> DataFrame:
+    """Expected counts of the coming week, and of every past week as they would have been forecast.
+
+    ``latest`` has one row per ``country_code``, ``indicator`` and ``date``.  A
+    forecast is a weighted mean of simple ones: each of BLENDS of a series' last
+    two counts (if a fortnight apart at most) times each of SCALES.  The weights
+    of a week follow from the absolute errors each simple forecast made in all
+    countries in earlier weeks, so nothing of a week or later ones enters its
+    forecast.  A series' first week has none.  Rows without a count, a country or
+    one of ``indicators`` are left out.
+    """
+    counts = latest.where(F.col("weekly_count").isNotNull() & (F.col("country_code") != "") & F.col("indicator").isin(*indicators)).select(
+        "country_code", "indicator", "date", F.col("weekly_count").cast("double").alias("weekly_count"))
+    series = Window.partitionBy("country_code", "indicator").orderBy("date")
+    week = F.struct("date", "weekly_count")
+    coming = F.struct(counts.agg(F.date_add(F.max("date"), 7)).scalar().alias("date"), F.lit(None).cast("double").alias("weekly_count"))
+    weeks = counts.withColumn("newest", F.lead("date").over(series).isNull()).select(
+        "country_code", "indicator", F.inline(F.when(F.col("newest"), F.array(week, coming)).otherwise(F.array(week))))
+
+    last = weeks.select("*", F.lag("weekly_count").over(series).alias("previous_count"), F.lag("weekly_count", 2).over(series).alias("before"),
+                        F.datediff(F.lag("date").over(series), F.lag("date", 2).over(series)).alias("days")).where("previous_count is not null")
+    before = F.when(F.col("days") <= 14, F.col("before")).otherwise(F.col("previous_count"))
+    simple = [F.greatest(scale * ((1 - blend) * F.col("previous_count") + blend * before), F.lit(0.0)) for scale in SCALES for blend in BLENDS]
+    expected = last.withColumn("simple", F.array(*simple))
+
+    # a row per indicator and week, however many countries there are
+    errors = expected.groupBy("indicator", "date").agg(*[
+        F.sum(F.abs(F.col("simple")[i] - F.col("weekly_count"))).alias(f"error_{i}") for i in range(len(simple))])
+    earlier = Window.partitionBy("indicator").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    past = errors.select("indicator", "date", F.array(*[
+        F.coalesce(F.sum(f"error_{i}").over(earlier), F.lit(0.0)) for i in range(len(simple))]).alias("past"))
+    least = F.greatest(F.array_min("past"), F.lit(1e-9))
+    weights = past.withColumn("least", least).select("indicator", "date", F.transform(
+        "past", lambda e: F.exp(-SHARPNESS * (e / F.col("least") - 1))).alias("weights"))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    return expected.join(weights, ["indicator", "date"]).select(
+        "country_code", "indicator", "date", "weekly_count", "previous_count",
+        (total(F.zip_with("simple", "weights", lambda a, b: a * b)) / total(F.col("weights"))).alias("forecast"))

@@ -5,6 +5,7 @@ import os
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,51 @@ def test_delivery_lag(spark):
                                     "delivery_id long, year_week string")
     found = {r["delivery_id"]: (r["newest_date"], r["weeks_behind"]) for r in history.delivery_lag(deliveries, records).collect()}
     assert found == {0: (dt.date(2021, 1, 8), 0), 1: (dt.date(2021, 1, 15), -1), 2: (None, None), 3: (None, None), 4: (None, None)}
+
+
+def plain_forecasts(rows):
+    """``(code, indicator, date): (count, previous count, forecast)``, week after week."""
+    series, past, want = defaultdict(list), defaultdict(lambda: np.zeros(len(history.SCALES) * len(history.BLENDS))), {}
+    dates = sorted({r["date"] for r in rows})
+    for date in [*dates, dates[-1] + dt.timedelta(days=7)]:
+        errors = defaultdict(float)
+        now = {(r["country_code"], r["indicator"]): r["weekly_count"] for r in rows if r["date"] == date} if date in dates else dict.fromkeys(series)
+        for key, count in now.items():
+            if series[key]:
+                (when, previous), (earlier, before) = series[key][-1], series[key][-2] if len(series[key]) > 1 else (dt.date.min, 0)
+                before = before if (when - earlier).days <= 14 else previous
+                simple = np.array([max(0, s * ((1 - b) * previous + b * before)) for s in history.SCALES for b in history.BLENDS])
+                weights = np.exp(-history.SHARPNESS * (past[key[1]] / max(past[key[1]].min(), 1e-9) - 1))
+                want[(*key, date)] = count, previous, pytest.approx(simple @ weights / weights.sum())
+                errors[key[1]] += abs(simple - count) if count is not None else 0
+        for indicator, error in errors.items():
+            past[indicator] = past[indicator] + error
+        for key, count in now.items():
+            series[key].append((date, count))
+    return want
+
+
+def test_forecasts_equal_a_plain_version_and_beat_the_previous_count(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        latest = [r for r in jobs.latest_rates_by_key(spark, folder).select("country_code", "indicator", "date", "weekly_count").collect()
+                  if r["weekly_count"] is not None and r["country_code"] and r["indicator"] in ("cases", "deaths")]
+        found = jobs.forecast_weekly_counts(spark, folder).collect()
+        want = plain_forecasts(latest)
+        assert len(found) == len(want) and {tuple(r)[:3]: tuple(r)[3:] for r in found} == want
+        for indicator in ("cases", "deaths"):
+            known = [r for r in found if r["indicator"] == indicator and r["weekly_count"] is not None]
+            off = lambda column: sum(abs(r[column] - r["weekly_count"]) for r in known)
+            assert off("forecast") < off("previous_count")
+
+
+def test_later_counts_change_no_forecast(spark):
+    # made-up counts
+    rows = [(c, "cases", dt.date(2021, 1, 1) + dt.timedelta(days=7 * w), float((w * 7 + len(c) * 3) % 11 - 1)) for c in ("A", "BB") for w in range(9)]
+    rows += [("", "cases", dt.date(2021, 1, 1), 9.0), (None, "cases", dt.date(2022, 1, 1), 9.0), ("A", "tests", dt.date(2022, 1, 1), 9.0)]
+    columns = "country_code string, indicator string, date date, weekly_count double"
+    last = dt.date(2021, 2, 12)
+    changed = [(*r[:3], r[3] * 1000) if r[2] >= last else r for r in rows]
+    first, second = ({tuple(r)[:3]: r["forecast"] for r in history.forecast(spark.createDataFrame(x, columns)).collect()} for x in (rows, changed))
+    assert len(first) == 18 and min(first.values()) >= 0
+    assert {k: v for k, v in first.items() if k[2] <= last} == {k: v for k, v in second.items() if k[2] <= last}
+    assert history.forecast(spark.createDataFrame([], columns)).count() == 0
