@@ -37,7 +37,9 @@ def stored_by(df: DataFrame, key: str, label: str) -> DataFrame:
     spark, path = df.sparkSession, run_dir(df.sparkSession, label)
     buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), path.rsplit("/", 1)[1].replace("-", "_")
     df.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, path=path)
-    return spark.table(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")                     # its name only: the files are outside the warehouse
+    return rows
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
