@@ -3,13 +3,13 @@
 Every text gets a 64-bit fingerprint of its word shingles.  Fingerprints that
 differ in at most ``radius`` bits are linked, and links join into components.
 
-Two fingerprints within the radius agree in at least one of radius + 1 equal
-blocks of bits, so each is compared only with those that share a block.  Those
-form a tile, ordered by population count: a fingerprint is held against the
-ones behind it with numpy exclusive-or and bit counts until the population
-counts differ by more than the radius.  A block that more than TILE
-fingerprints share is cut into tiles by population count, and only pairs of
-tiles whose counts are within the radius meet.  A tile reports a spanning tree
+Two fingerprints within the radius agree in at least two of radius + 2 blocks of
+bits, so each is compared only with those that share two blocks.  Those form a
+tile, ordered by population count: a fingerprint is held against the ones
+behind it with numpy exclusive-or and bit counts until the population counts
+differ by more than the radius.  Two blocks that more than TILE fingerprints
+share are cut into tiles by population count, and only pairs of tiles whose
+counts are within the radius meet.  A tile reports a spanning tree
 of its links, never all pairs.
 
 Null texts count as empty.  Texts without words have fingerprint zero and link
@@ -19,7 +19,7 @@ like any other.  Equal fingerprints are one node, so copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +101,16 @@ def _spanning_links(tile: np.ndarray, side: np.ndarray, fps: np.ndarray, radius:
     return fps[a_out].view(np.int64), fps[b_out].view(np.int64)
 
 
+def block_masks(radius: int) -> list[int]:
+    """The bits (signed) of each two of ``radius`` + 2 blocks."""
+    edges = [BITS * i // (radius + 2) for i in range(radius + 3)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    return [m - (m >> BITS - 1 << BITS) for m in (a | b for a, b in combinations(blocks, 2))]
+
+
 def near_links(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE) -> DataFrame:
     """``a, b``: links that connect all distinct ``fp`` within ``radius`` bits."""
-    width = BITS // (radius + 1)
-    cuts = [(i * width, BITS if i == radius else (i + 1) * width) for i in range(radius + 1)]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.shiftrightunsigned(F.shiftleft("fp", BITS - high), BITS - high + low))
-                     for i, (low, high) in enumerate(cuts)])
+    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(mask))) for i, mask in enumerate(block_masks(radius))])
     keyed = nodes.select("fp", F.bit_count("fp").alias("ones"), F.explode(keys).alias("block"))
     shared = keyed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = keyed.join(shared, "block")

@@ -261,6 +261,16 @@ def test_simhash_components(docs):
     assert got == {i: (f"{f:016x}", root[i]) for i, f in enumerate(fps)}
 
 
+def test_near_fingerprints_share_two_blocks():
+    rng = random.Random(3)
+    for radius in (0, 3, 6):
+        masks = simhash.block_masks(radius)
+        for _ in range(300):
+            differing = sum(1 << b for b in rng.sample(range(64), radius))
+            assert any(mask & differing == 0 for mask in masks)
+        assert all(-(1 << 63) <= mask < 1 << 63 for mask in masks)
+
+
 def test_large_blocks_are_cut_into_tiles(spark):
     rng = random.Random(2)
     centres = [rng.getrandbits(63) for _ in range(10)]
