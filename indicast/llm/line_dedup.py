@@ -12,6 +12,8 @@ the words are then compared.  An edit leaves the first or the last half of a
 line as it was.  So holes in one half are needed only where another line shares
 the other half, and lines that share neither half are left out.
 
+Lines count as equal when the 128-bit digests of their words are.
+
 Lines end at a line feed; words are separated by blanks.  Null texts have
 no lines.  Rows that repeat a document id are one document.
 """
@@ -91,15 +93,17 @@ def within_one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     """``doc_id, n_lines, removed``: the line numbers (from 0) to leave out."""
     lines = docs.select(doc_id.alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
-    keyed = let(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)), lambda h: F.when(
-        has_text(F.col("text")), F.struct(
-            F.xxhash64(h).alias("whole"), F.when(F.size(h) >= MIN_WORDS, half_keys(h)).alias("halves"))))
+    keyed = let(_words(F.col("text")), lambda words: F.when(has_text(F.col("text")), F.struct(
+        F.unhex(F.md5(F.array_join(words, " "))).alias("whole"),
+        F.when(F.size(words) >= MIN_WORDS, let(F.transform(words, lambda w: F.xxhash64(w)), half_keys)).alias("halves"))))
     slim = stored(lines.select("doc_id", "line", keyed.alias("k")), "lines").where("k is not null").select(
         "doc_id", "line", "k.whole", "k.halves")
     place = F.struct("doc_id", "line")
-    earliest_line = slim.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "halves")).alias("e"))
-    texts = stored(earliest_line.select("whole", F.struct("e.doc_id", "e.line").alias("first"), "e.halves"), "distinct-lines")
-    distinct = texts.select("whole", "first")
+    earliest_line = slim.groupBy("whole").agg(
+        F.min(F.struct("doc_id", "line", "halves")).alias("e"), F.count(F.lit(1)).alias("copies"))
+    texts = stored(earliest_line.select(
+        "whole", F.struct("e.doc_id", "e.line").alias("first"), "e.halves", "copies"), "distinct-lines")
+    distinct = texts.select("whole", "first", "copies")
 
     # lines that share a half with another line, as they first occur
     halves = texts.select("whole", F.posexplode("halves").alias("side", "half"))
@@ -121,7 +125,9 @@ def repeated_lines(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     near = (pairs.select("whole", F.col("e.whole").alias("other")).join(chosen, "whole").join(other, "other")
             .where(within_one_edit(F.col("words"), F.col("other_words"))).select("whole").distinct())
 
-    judged = distinct.join(near.withColumn("near", F.lit(True)), "whole", "left")
+    # stored, so that Spark can broadcast a short list and split the copies of a common line
+    judged = stored(distinct.join(near.withColumn("near", F.lit(True)), "whole", "left").where(
+        F.col("near") | (F.col("copies") > 1)).select("whole", "first", "near"), "repeated-lines")
     removed = (slim.select("doc_id", "line", "whole").join(judged, "whole")
                .where(F.col("near") | (place != F.col("first")))
                .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed")))
