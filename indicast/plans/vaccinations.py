@@ -66,41 +66,36 @@ def national(rows: DataFrame, code_map: DataFrame) -> DataFrame:
 
 def quality(rows: DataFrame) -> DataFrame:
     """Data-quality profile per prefix: rows, bad dates, exact repeats,
-    conflicting (key, date) pairs, negative new counts, falling totals."""
-    v = with_valid_date(rows).withColumn("prefix", location_prefix("location_key"))
+    conflicting (key, date) pairs, negative new counts, falling totals.
+
+    Whole rows are shuffled once, by location and date: repeats and conflicts both
+    show within such a group.  Only one short row a group then meets the other dates
+    of its location.
+    """
     negative = F.lit(False)
     for m in NEW_MEASURES:
         negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
-    distinct_rows = v.groupBy("prefix", "vdate", *VACCINATION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), F.max(negative.cast("int")).alias("neg")
-    )
-    per_prefix = distinct_rows.groupBy("prefix").agg(
+    distinct_rows = rows.select(*VACCINATION_COLUMNS).repartition("location_key", "date").groupBy(*VACCINATION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"))
+    # a valid date has one spelling, so equal texts are equal dates
+    pairs = with_valid_date(distinct_rows.groupBy("location_key", "date").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("vdate").isNull(), F.col("n")).otherwise(0)).alias("bad_dates"),
-        F.sum(F.col("n") - 1).alias("exact_repeats"),
-        F.sum(F.col("n") * F.col("neg")).alias("negative_new"),
-    )
-    pairs = distinct_rows.where(F.col("vdate").isNotNull()).groupBy("prefix", "location_key", "vdate").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(negative, F.col("n")).otherwise(0)).alias("negative_new"),
         F.min("cumulative_persons_vaccinated").alias("lo"),
         F.max("cumulative_persons_vaccinated").alias("hi"),
-    )
+    )).drop("date")
+    valid = F.col("vdate").isNotNull()
     w = Window.partitionBy("location_key").orderBy("vdate").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = pairs.withColumn("earlier_hi", F.max("hi").over(w))
-    per_pair = pairs.groupBy("prefix").agg(
-        F.sum(F.when(F.col("distinct_rows") >= 2, 1).otherwise(0)).alias("conflicting_keys"),
-        F.sum(F.when(F.col("lo") < F.col("earlier_hi"), 1).otherwise(0)).alias("cumulative_drops"),
-    )
-    out = per_prefix.join(per_pair, per_prefix["prefix"].eqNullSafe(per_pair["prefix"]), "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        per_prefix["prefix"],
-        F.col("rows").cast("long").alias("rows"),
-        F.col("bad_dates").cast("long").alias("bad_dates"),
-        F.col("exact_repeats").cast("long").alias("exact_repeats"),
-        F.coalesce(F.col("conflicting_keys"), zero).cast("long").alias("conflicting_keys"),
-        F.col("negative_new").cast("long").alias("negative_new"),
-        F.coalesce(F.col("cumulative_drops"), zero).cast("long").alias("cumulative_drops"),
+    pairs = pairs.withColumn("earlier_hi", F.max(F.when(valid, F.col("hi"))).over(w))
+    count = lambda condition: F.sum(F.when(condition, 1).otherwise(0)).cast("long")
+    return pairs.groupBy(location_prefix("location_key").alias("prefix")).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(valid, 0).otherwise(F.col("rows"))).alias("bad_dates"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        count(valid & (F.col("distinct_rows") >= 2)).alias("conflicting_keys"),
+        F.sum("negative_new").alias("negative_new"),
+        count(valid & (F.col("lo") < F.col("earlier_hi"))).alias("cumulative_drops"),
     )
 
 

@@ -56,3 +56,10 @@ def test_upsert_reads_the_batch_once(spark, sf0001, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/stored")
     text = plan(rates.apply_daily(stored, jobs.deliveries(spark, sf0001), jobs.records(spark, sf0001)))
     assert text.count("rate_records.parquet") == 1
+
+
+def test_quality_reads_and_shuffles_whole_rows_once(spark, sf001):
+    text = _main_plan(plan(jobs.vaccination_quality(spark, sf001)))
+    assert text.count("vaccination_rows.parquet") == 1
+    # whole rows, then one row a location and day, then one a prefix
+    assert len([line for line in text.splitlines() if line.startswith("(") and "Exchange" in line]) == 3
