@@ -32,28 +32,29 @@ def vaccination_series(rows: DataFrame, code_map: DataFrame) -> DataFrame:
     up by day first and over time last, so no location is repeated for each day.
     """
     used = rows.where("location_key IS NOT NULL").withColumn("day", parse_iso_date("date")).where("day IS NOT NULL")
-    daily = used.groupBy("location_key", "day").agg(*[F.max(m).alias(m) for m in TOTALS])
 
-    reports = [F.max(F.col(m).isNotNull()).alias(f"{m}_reports") for m in TOTALS]
-    locations = daily.groupBy("location_key").agg(*reports)
+    locations = used.groupBy("location_key").agg(*[F.max(F.col(m).isNotNull()).alias(m) for m in TOTALS])
     parts = F.split("location_key", "_")
-    parents = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
-    above = locations.where(F.size(parts) > 1).select("location_key", F.explode(parents).alias("parent")).join(
-        locations.withColumnRenamed("location_key", "parent"), "parent").groupBy("location_key").agg(
-        *[F.max(f"{m}_reports").alias(f"{m}_above") for m in TOTALS])
-    counts = locations.join(above, "location_key", "left").select(
-        "location_key", *[(F.col(f"{m}_reports") & ~F.coalesce(f"{m}_above", F.lit(False))).alias(f"{m}_counts") for m in TOTALS])
+    # each location beside itself and its parents; a place's own row tells the others there whether it reports
+    places = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
+    own, at_place = F.col("place") == F.col("location_key"), Window.partitionBy("place")
+    reports = locations.withColumn("place", F.explode(places)).select(
+        "location_key", own.alias("own"), *[F.max(F.when(own, F.col(m))).over(at_place).alias(m) for m in TOTALS])
+    counts = reports.groupBy("location_key").agg(*[
+        (F.max(F.col("own") & F.col(m)) & ~F.coalesce(F.max(~F.col("own") & F.col(m)), F.lit(False))).alias(f"{m}_counts") for m in TOTALS])
 
+    daily = used.groupBy("location_key", "day").agg(*[F.max(m).alias(m) for m in TOTALS])
     changes = daily.select("location_key", "day", *[_changes(F.col(m), ["location_key"], "day").alias(m) for m in TOTALS])
     by_day = changes.join(counts, "location_key").groupBy(location_prefix("location_key").alias("prefix"), "day").agg(
         *[F.sum(F.when(F.col(f"{m}_counts"), F.col(m))).alias(m) for m in TOTALS])
-    days = by_day.groupBy("prefix").agg(F.min("day").alias("first"), F.max("day").alias("last"),
-                                        *[F.count(m).alias(f"{m}_known") for m in TOTALS])
-    calendar = days.withColumn("day", F.explode(F.sequence("first", "last")))
-    until_then = Window.partitionBy("prefix").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = calendar.join(by_day, ["prefix", "day"], "left").select(
-        "prefix", F.col("day").alias("date"),
-        *[F.when(F.col(f"{m}_known") > 0, F.coalesce(F.sum(m).over(until_then), F.lit(0))).alias(m) for m in TOTALS])
+
+    of_prefix = Window.partitionBy("prefix")
+    in_order = of_prefix.orderBy("day")
+    until_then = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = by_day.select("prefix", "day", F.lead("day").over(in_order).alias("next"), *[
+        F.when(F.count(m).over(of_prefix) > 0, F.coalesce(F.sum(m).over(until_then), F.lit(0))).alias(m) for m in TOTALS])
+    # a day's totals hold until the next day with rows
+    series = known.withColumn("date", F.explode(F.sequence("day", F.coalesce(F.date_sub("next", 1), "day"))))
     return convert_codes(series, code_map).select("prefix", "date", "country_code", *TOTALS)
 
 

@@ -16,3 +16,9 @@ def test_trailing_text_is_rejected(spark):
 def test_plain_decimals_are_read(spark):
     rows = spark.createDataFrame([("48,0",), ("-,5",), ("7",)], "n string")
     assert [r[0] for r in rows.select(decimal_comma_to_double(F.col("n"))).collect()] == [48.0, -0.5, 7.0]
+
+
+def test_only_one_spelling_of_a_date_counts(spark):
+    odd = ["2021-3-15", "2021-03-5T", "2021-03-5 ", "+2021-3-15", "12345-01-1", " 2021-3-15", "2021-03-15\n", "2021-13-01", "2021-02-29", "now", None]
+    rows = spark.createDataFrame([(d,) for d in [*odd, "2020-02-29", "0001-01-01"]], "d string")
+    assert [str(r[0]) for r in rows.select(parse_iso_date("d")).collect() if r[0]] == ["2020-02-29", "0001-01-01"]

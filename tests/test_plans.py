@@ -63,3 +63,9 @@ def test_quality_reads_and_shuffles_whole_rows_once(spark, sf001):
     assert text.count("vaccination_rows.parquet") == 1
     # whole rows, then one row a location and day, then one a prefix
     assert len([line for line in text.splitlines() if line.startswith("(") and "Exchange" in line]) == 3
+
+
+def test_vaccination_series_reads_the_rows_twice(spark, sf001):
+    # once for which locations report, once for their figures
+    text = _main_plan(plan(jobs.country_vaccination_series(spark, sf001)))
+    assert text.count("vaccination_rows.parquet") == 2
