@@ -20,9 +20,7 @@ NOT_FOUND = "not found"
 NEW_MEASURES = [m for m in VACCINATION_MEASURES if m.startswith("new_")]
 
 
-def _sums(measures=VACCINATION_MEASURES, keep_nulls: bool = False):
-    if keep_nulls:
-        return [F.sum(m).alias(m) for m in measures]
+def _sums(measures=VACCINATION_MEASURES):
     return [F.coalesce(F.sum(m), F.lit(0).cast("long")).alias(m) for m in measures]
 
 
@@ -40,11 +38,15 @@ def with_valid_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vdate", parse_iso_date("date"))
 
 
-def rollup_by_prefix(rows: DataFrame, keep_nulls: bool = False) -> DataFrame:
-    """Sum the six measures per (valid date, prefix), all levels together."""
+def measures_by_prefix(rows: DataFrame) -> DataFrame:
+    """``date, prefix`` and the six measures of each row with a valid date."""
     v = with_valid_date(rows).where(F.col("vdate").isNotNull())
-    v = v.select(F.col("vdate").alias("date"), location_prefix("location_key").alias("prefix"), *VACCINATION_MEASURES)
-    return v.groupBy("date", "prefix").agg(*_sums(keep_nulls=keep_nulls))
+    return v.select(F.col("vdate").alias("date"), location_prefix("location_key").alias("prefix"), *VACCINATION_MEASURES)
+
+
+def rollup_by_prefix(rows: DataFrame) -> DataFrame:
+    """Sum the six measures per (valid date, prefix), all levels together."""
+    return measures_by_prefix(rows).groupBy("date", "prefix").agg(*_sums())
 
 
 def prepare(rows: DataFrame, code_map: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Folders are listed by this many tasks, not by one each: a feed has many small ones.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
 }
 
 

@@ -21,13 +21,27 @@ from indicast.schemas import VACCINATION_MEASURES
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a plain or compressed text file; the rest is not read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = stream if codec is None else codec.createInputStream(stream)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files under ``path``, those with the same header together."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
-    return [[unquote(f) for f in g["files"]] for g in groups]
+    groups: dict[str, list[str]] = {}
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
+        header = _first_line(spark, file)
+        if header is not None:      # an empty file has no rows
+            groups.setdefault(header, []).append(file)
+    return list(groups.values())
 
 
 def read_csv_by_header(spark: SparkSession, path: str | list[str], columns: Mapping[str, str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indicast.plans.vaccinations import convert_codes, rollup_by_prefix
+from indicast.plans.vaccinations import convert_codes, measures_by_prefix
 from indicast.schemas import VACCINATION_MEASURES
 from indicast.sinks.store import SnapshotStore, batch_mark
 from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, read_csv_by_header, stream_landed_files
@@ -39,7 +39,7 @@ def _add_batches(store: SnapshotStore, checkpoint: str, rows_of: Callable[[DataF
         if store.has(ROLLUP_TABLE, mark):
             return
         known = store.read_or(ROLLUP_TABLE, store.spark.createDataFrame([], _ROLLUP_SCHEMA))
-        both = known.unionByName(rollup_by_prefix(rows_of(batch), keep_nulls=True))
+        both = known.unionByName(measures_by_prefix(rows_of(batch)))     # summed together, in one shuffle
         sums = both.groupBy("date", "prefix").agg(*[F.sum(m).alias(m) for m in VACCINATION_MEASURES])
         store.write(ROLLUP_TABLE, sums, mark=mark)
     return add

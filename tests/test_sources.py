@@ -1,5 +1,6 @@
 """Readers and writers on small files the tests write themselves."""
 
+import gzip
 import io
 import json
 import os
@@ -15,7 +16,7 @@ from indicast.sinks.typed_table import store_typed
 from indicast.sources.feed_json import read_feed_files
 from indicast.sources.geojson import read_geojson_shapes
 from indicast.sources.jdbc import read_jdbc, read_jdbc_ranges
-from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, read_vaccination_csv
+from indicast.sources.landed_csv import VACCINATION_CSV_COLUMNS, read_csv_by_header, read_vaccination_csv
 from indicast.sources.zipped_csv import read_zipped_csv
 
 
@@ -72,6 +73,16 @@ def test_vaccination_csv_files_with_their_own_column_order(spark, folder):
     assert all([r[m] for m in measures] == list(range(6)) for r in rows)
 
 
+def test_compressed_csv_has_its_own_header_too(spark, folder):
+    # made-up files; the empty one has no header
+    with gzip.open(os.path.join(folder, "a.csv.gz"), "wt") as packed:
+        packed.write("n,k\n1,x\n")
+    for name, text in (("b.csv", "k,n\ny,2\n"), ("c.csv", "")):
+        with open(os.path.join(folder, name), "w") as plain:
+            plain.write(text)
+    assert sorted(tuple(r) for r in read_csv_by_header(spark, folder, {"k": "string", "n": "long"}).collect()) == [("x", 1), ("y", 2)]
+
+
 def test_zipped_csv_keeps_text_exactly(spark, folder):
     buf = io.StringIO()
     buf.write('country,region,population,gdp_per_capita,density\n')

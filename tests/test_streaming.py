@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from indicast import jobs
 from indicast.plans import rates, vaccinations
 from indicast.sinks.store import SnapshotStore
+from indicast.streaming.vaccinations import ROLLUP_TABLE, VACCINATION_ROW_SCHEMA, _add_batches
 from indicast.streaming import refresh, vaccinations as vstream
 from indicast.schemas import FEED_COLUMNS, FEED_RECORD_SCHEMA, PROFILE_COLUMNS, PROFILE_TYPES, SHAPES_SCHEMA, VACCINATION_COLUMNS
 
@@ -215,3 +216,22 @@ def test_daily_run_is_the_same_however_files_are_grouped(spark):
     assert found["AAA", "2021-01-08"].new_persons_vaccinated == 12 and found["AAA", "2021-01-08"].region == "NORTH "
     assert found["BBB", "2021-01-15"].cumulative_persons_vaccinated == 9
     assert {r.updated_at for r in whole} == {dt.datetime(2021, 3, 6)}
+
+
+def test_a_batch_joins_the_stored_rollup_in_one_shuffle(spark, tmp_path):
+    plans = []
+
+    class Watched(SnapshotStore):
+        def write(self, table, df, **options):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().write(table, df, **options)
+
+    # made-up vaccination figures
+    (tmp_path / "metadata").write_text('{"id":"1"}')
+    rows = spark.createDataFrame([("2021-01-01", "AA_1", *[n] * 6) for n in (1, None, 4)], VACCINATION_ROW_SCHEMA)
+    store = Watched(spark, f"{tmp_path}/tables")
+    add = _add_batches(store, str(tmp_path), lambda batch: batch)
+    for batch_id in (0, 1, 1):
+        add(rows, batch_id)
+    assert [r["new_persons_vaccinated"] for r in store.read(ROLLUP_TABLE).collect()] == [10]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
